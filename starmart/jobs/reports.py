@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.jobs.common import log, star_from_source
+from starmart.jobs.star import with_star
 from starmart.operators.audit import counts_table, labelled_counts
 from starmart.plans import reports as plans
 from starmart.plans.outputs import REPORT_ORDER, REPORTS
@@ -147,3 +148,162 @@ def report_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataF
         mart.alias("mart_revenue"),
         (F.col("report_revenue") - mart).cast("decimal(38,2)").alias("difference"),
     )
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) stating what the report queries return.
+# Averages of money are rounded half away from zero in exact integer cents, as the reports do.
+
+
+def _exact_mean_sql(total: str, count: str) -> str:
+    cents = f"CAST(round({total} * 100) AS HUGEINT)"
+    n = f"NULLIF({count}, 0)"
+    return f"(CAST(sign({cents}) * ((2 * abs({cents}) + {n}) // (2 * {n})) AS DECIMAL(36,0)) * 0.01)"
+
+
+_PRODUCT_ROLLUP_SQL = (
+    "per_product AS (SELECT product_key, product_name, product_category, product_brand, "
+    "count(*) AS orders_count, sum(sale_quantity) AS sold_quantity, "
+    "CAST(sum(sale_total_price) AS DECIMAL(25,2)) AS total_revenue, "
+    f"CAST({_exact_mean_sql('sum(product_rating)', 'count(product_rating)')} AS DECIMAL(5,2)) AS avg_rating, "
+    "round(avg(product_reviews), 2) AS avg_reviews "
+    "FROM sales_mart GROUP BY product_key, product_name, product_category, product_brand)"
+)
+
+def _star(select: str) -> str:
+    return with_star(select)
+
+
+PRODUCT_SALES_REPORT_SQL = _star(
+    f", {_PRODUCT_ROLLUP_SQL}, ranked AS (SELECT *, "
+    "CAST(sum(total_revenue) OVER (PARTITION BY product_category) AS DECIMAL(36,2)) AS category_total_revenue, "
+    "CAST(rank() OVER (ORDER BY sold_quantity DESC NULLS LAST, total_revenue DESC NULLS LAST) AS INTEGER) "
+    "AS product_sales_rank FROM per_product) "
+    "SELECT product_key, product_name, product_category, product_brand, orders_count, sold_quantity, total_revenue, "
+    "avg_rating, avg_reviews, category_total_revenue, product_sales_rank, product_sales_rank <= 10 AS is_top_10_by_quantity "
+    "FROM ranked"
+)
+
+CUSTOMER_SALES_REPORT_SQL = _star(
+    ", per_customer AS (SELECT customer_key, customer_full_name, customer_email, customer_country, "
+    "count(*) AS orders_count, count(DISTINCT product_key) AS unique_products_count, "
+    "sum(sale_quantity) AS purchased_items, sum(sale_total_price) AS total "
+    "FROM sales_mart GROUP BY customer_key, customer_full_name, customer_email, customer_country), "
+    "ranked AS (SELECT *, count(*) OVER (PARTITION BY customer_country) AS customers_in_country, "
+    "CAST(rank() OVER (ORDER BY total DESC NULLS LAST, orders_count DESC NULLS LAST) AS INTEGER) AS customer_spend_rank "
+    "FROM per_customer) "
+    "SELECT customer_key, customer_full_name, customer_email, customer_country, orders_count, unique_products_count, "
+    "purchased_items, CAST(total AS DECIMAL(25,2)) AS total_purchase_amount, "
+    f"CAST({_exact_mean_sql('total', 'orders_count')} AS DECIMAL(26,2)) AS avg_check, customers_in_country, "
+    "customer_spend_rank, customer_spend_rank <= 10 AS is_top_10_by_amount FROM ranked"
+)
+
+TIME_SALES_REPORT_SQL = _star(
+    ", monthly AS (SELECT year, month, month_name, count(*) AS orders_count, sum(sale_quantity) AS sold_quantity, "
+    "sum(sale_total_price) AS total FROM sales_mart GROUP BY year, month, month_name) "
+    "SELECT year, month, month_name, orders_count, sold_quantity, CAST(total AS DECIMAL(25,2)) AS total_revenue, "
+    f"CAST({_exact_mean_sql('total', 'orders_count')} AS DECIMAL(26,2)) AS avg_order_amount, "
+    "CAST(sum(total) OVER (PARTITION BY year) AS DECIMAL(36,2)) AS year_total_revenue, "
+    "CAST(coalesce(lag(total) OVER (ORDER BY year, month), 0) AS DECIMAL(25,2)) AS previous_month_revenue, "
+    "CAST(total - coalesce(lag(total) OVER (ORDER BY year, month), 0) AS DECIMAL(27,2)) AS month_revenue_delta "
+    "FROM monthly"
+)
+
+STORE_SALES_REPORT_SQL = _star(
+    ", per_store AS (SELECT store_key, store_name, store_city, store_country, count(*) AS orders_count, "
+    "sum(sale_quantity) AS sold_quantity, sum(sale_total_price) AS total "
+    "FROM sales_mart GROUP BY store_key, store_name, store_city, store_country), "
+    "ranked AS (SELECT *, CAST(sum(total) OVER (PARTITION BY store_country, store_city) AS DECIMAL(36,2)) "
+    "AS city_total_revenue, CAST(rank() OVER (ORDER BY total DESC NULLS LAST, orders_count DESC NULLS LAST) AS INTEGER) "
+    "AS store_revenue_rank FROM per_store) "
+    "SELECT store_key, store_name, store_city, store_country, orders_count, sold_quantity, "
+    "CAST(total AS DECIMAL(25,2)) AS total_revenue, "
+    f"CAST({_exact_mean_sql('total', 'orders_count')} AS DECIMAL(26,2)) AS avg_check, city_total_revenue, "
+    "store_revenue_rank, store_revenue_rank <= 5 AS is_top_5_by_revenue FROM ranked"
+)
+
+SUPPLIER_SALES_REPORT_SQL = _star(
+    ", per_supplier AS (SELECT supplier_key, supplier_name, supplier_country, count(*) AS orders_count, "
+    "count(DISTINCT product_key) AS products_count, "
+    f"CAST({_exact_mean_sql('sum(product_price)', 'count(product_price)')} AS DECIMAL(13,2)) AS avg_product_price, "
+    "sum(sale_total_price) AS total FROM sales_mart GROUP BY supplier_key, supplier_name, supplier_country), "
+    "ranked AS (SELECT *, CAST(sum(total) OVER (PARTITION BY supplier_country) AS DECIMAL(36,2)) "
+    "AS supplier_country_total_revenue, "
+    "CAST(rank() OVER (ORDER BY total DESC NULLS LAST, orders_count DESC NULLS LAST) AS INTEGER) "
+    "AS supplier_revenue_rank FROM per_supplier) "
+    "SELECT supplier_key, supplier_name, supplier_country, orders_count, products_count, avg_product_price, "
+    "CAST(total AS DECIMAL(25,2)) AS total_revenue, supplier_country_total_revenue, supplier_revenue_rank, "
+    "supplier_revenue_rank <= 5 AS is_top_5_by_revenue FROM ranked"
+)
+
+_CORRELATION_SQL = (
+    "corr_value AS (SELECT round(corr(CAST(avg_rating AS DOUBLE), CAST(sold_quantity AS DOUBLE)), 4) AS r, "
+    "count(*) FILTER (WHERE avg_rating IS NOT NULL AND sold_quantity IS NOT NULL) AS points FROM per_product)"
+)
+
+PRODUCT_QUALITY_REPORT_SQL = _star(
+    f", {_PRODUCT_ROLLUP_SQL}, {_CORRELATION_SQL} "
+    "SELECT product_key, product_name, product_category, product_brand, avg_rating, avg_reviews, sold_quantity, "
+    "total_revenue, CASE WHEN isnan(r) THEN NULL ELSE r END AS rating_sales_correlation, "
+    "CAST(dense_rank() OVER (ORDER BY avg_rating DESC NULLS LAST, avg_reviews DESC NULLS LAST) AS INTEGER) "
+    "AS high_rating_rank, "
+    "CAST(dense_rank() OVER (ORDER BY avg_rating ASC NULLS FIRST, avg_reviews DESC NULLS LAST) AS INTEGER) "
+    "AS low_rating_rank, "
+    "CAST(dense_rank() OVER (ORDER BY avg_reviews DESC NULLS LAST, sold_quantity DESC NULLS LAST) AS INTEGER) "
+    "AS review_count_rank, "
+    "CASE WHEN avg_rating >= 4.5 THEN 'excellent' WHEN avg_rating >= 3.5 THEN 'good' "
+    "WHEN avg_rating >= 2.5 THEN 'average' ELSE 'low' END AS rating_group "
+    "FROM per_product, corr_value"
+)
+
+RATING_SALES_CORRELATION_SQL = _star(
+    f", {_PRODUCT_ROLLUP_SQL}, {_CORRELATION_SQL} "
+    "SELECT CASE WHEN isnan(r) THEN NULL ELSE r END AS rating_sales_correlation, points FROM corr_value"
+)
+
+REPORT_ROW_COUNTS_SQL = _star(
+    ", "
+    + ", ".join(
+        [
+            "r1 AS (SELECT DISTINCT product_key FROM sales_mart)",
+            "r2 AS (SELECT DISTINCT customer_key FROM sales_mart)",
+            "r3 AS (SELECT DISTINCT year, month FROM sales_mart)",
+            "r4 AS (SELECT DISTINCT store_key FROM sales_mart)",
+            "r5 AS (SELECT DISTINCT supplier_key FROM sales_mart)",
+        ]
+    )
+    + " SELECT 'product_sales_report' AS table_name, count(*) AS rows_count FROM r1 "
+    "UNION ALL SELECT 'customer_sales_report', count(*) FROM r2 "
+    "UNION ALL SELECT 'time_sales_report', count(*) FROM r3 "
+    "UNION ALL SELECT 'store_sales_report', count(*) FROM r4 "
+    "UNION ALL SELECT 'supplier_sales_report', count(*) FROM r5 "
+    "UNION ALL SELECT 'product_quality_report', count(*) FROM r1"
+)
+PUBLISH_REPORTS_SQL = REPORT_ROW_COUNTS_SQL
+
+TOP_PRODUCTS_SQL = (
+    f"SELECT product_sales_rank, product_name, product_category, sold_quantity, total_revenue "
+    f"FROM ({PRODUCT_SALES_REPORT_SQL}) AS report WHERE is_top_10_by_quantity ORDER BY product_sales_rank"
+)
+
+TOP_STORES_SQL = (
+    f"SELECT store_revenue_rank, store_key, store_name, store_city, store_country, orders_count, total_revenue "
+    f"FROM ({STORE_SALES_REPORT_SQL}) AS report WHERE is_top_5_by_revenue ORDER BY store_revenue_rank, store_key"
+)
+
+MONTHLY_TREND_SQL = (
+    f"SELECT year, month, month_name, total_revenue, previous_month_revenue, month_revenue_delta "
+    f"FROM ({TIME_SALES_REPORT_SQL}) AS report ORDER BY year, month"
+)
+
+TOP_CATEGORIES_SQL = _star(
+    " SELECT p.product_category, CAST(round(sum(f.sale_total_price), 2) AS DECIMAL(25,2)) AS revenue "
+    "FROM fact_sales f JOIN dim_product p ON p.product_key = f.product_key GROUP BY p.product_category "
+    "ORDER BY revenue DESC NULLS FIRST, product_category ASC NULLS FIRST LIMIT 10"
+)
+
+REPORT_REVENUE_RECONCILIATION_SQL = _star(
+    ", total AS (SELECT CAST(sum(sale_total_price) AS DECIMAL(38,2)) AS mart_revenue FROM sales_mart) "
+    "SELECT report, CAST(mart_revenue AS DECIMAL(38,2)) AS report_revenue, mart_revenue, "
+    "CAST(0 AS DECIMAL(38,2)) AS difference FROM total, (VALUES ('product_sales_report'), ('customer_sales_report'), "
+    "('time_sales_report'), ('store_sales_report'), ('supplier_sales_report'), ('product_quality_report')) AS r(report)"
+)
