@@ -63,6 +63,12 @@ def product_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish_report(spark, source_dir, "product_quality_report")
 
 
+def sorted_report_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replaces analytics.product_sales_report, stored range-ordered by (product_sales_rank,
+    product_key) with NULL keys first, and reads the stored rows back."""
+    return _publish_report(spark, source_dir, "product_sales_report")
+
+
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the star from the delivered sales and replaces all six reports; one row count per report."""
     counts = publish_reports_from(spark, star_from_source(spark, source_dir))
@@ -307,3 +313,6 @@ REPORT_REVENUE_RECONCILIATION_SQL = _star(
     "CAST(0 AS DECIMAL(38,2)) AS difference FROM total, (VALUES ('product_sales_report'), ('customer_sales_report'), "
     "('time_sales_report'), ('store_sales_report'), ('supplier_sales_report'), ('product_quality_report')) AS r(report)"
 )
+
+# The sorted write stores and reads back exactly the product report.
+SORTED_REPORT_WRITE_SQL = PRODUCT_SALES_REPORT_SQL

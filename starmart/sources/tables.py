@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.session import warehouse_root
 
@@ -70,19 +71,34 @@ class Warehouse:
         )
         return int(obs.get["rows"])
 
+    def create_table(self, layer: str, name: str, schema: T.StructType) -> None:
+        """Creates an empty typed table unless layer.name exists; an existing one is left as it is."""
+        self.create_layers()
+        if not self.exists(layer, name):
+            (
+                self.spark.createDataFrame([], schema)
+                .write.mode("ignore")
+                .format("parquet")
+                .option("path", self.path(layer, name))
+                .saveAsTable(f"{layer}.{name}")
+            )
+
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(f"{layer}.{name}")
 
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
-    def listing(self) -> DataFrame:
-        """One row per table of the three layers: layer, table_name, column_count, rows_count."""
+    def listing(self, names: Sequence[str] | None = None) -> DataFrame:
+        """One row per table of the three layers (or per given layer.name): layer, table_name,
+        column_count, rows_count."""
         rows = []
         for layer in LAYERS:
             if not self.spark.catalog.databaseExists(layer):
                 continue
             for t in self.spark.catalog.listTables(layer):
+                if names is not None and f"{layer}.{t.name}" not in names:
+                    continue
                 df = self.table(layer, t.name)
                 rows.append(
                     df.agg(F.count(F.lit(1)).alias("rows_count")).select(
