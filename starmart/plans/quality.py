@@ -102,8 +102,9 @@ def star_integrity_check(raw: DataFrame, star: Star) -> DataFrame:
         return df.agg(value.cast("bigint").alias("violations")).select(F.lit(name).alias("check_name"), "violations")
 
     fact = star.fact_sales
-    counts = fact.agg(row_count().alias("n")).crossJoin(raw.agg(row_count().alias("m")))
-    parts = [check("fact_rows_minus_raw_rows", counts, F.first(F.col("n") - F.col("m")))]
+    # Each fact row counts +1 and each raw row -1, so the sum is fact rows minus raw rows.
+    signed = fact.select(F.lit(1).alias("d")).unionByName(raw.select(F.lit(-1).alias("d")))
+    parts = [check("fact_rows_minus_raw_rows", signed, F.coalesce(F.sum("d"), F.lit(0)))]
     dims = {
         "dim_customer": "customer_key",
         "dim_seller": "seller_key",
