@@ -73,11 +73,13 @@ def sales_records(scan: DataFrame) -> DataFrame:
     return scan.select(*SALES_COLUMNS)
 
 
-def raw_sales(scan: DataFrame) -> DataFrame:
-    """Raw-table rows: the 50 fields with the three dates typed month-first, and source_file."""
+def raw_sales(scan: DataFrame, *keep: str | Column) -> DataFrame:
+    """Raw-table rows: the 50 fields with the three dates typed month-first, and source_file
+    (followed by any columns in keep)."""
     return scan.select(
         *[parse_month_first_date(c).alias(c) if c in DATE_FIELDS else F.col(c) for c in SALES_COLUMNS],
         lineage_tag().alias("source_file"),
+        *keep,
     )
 
 
