@@ -7,14 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.star import Star, build_star, with_sale_keys
-from starmart.sources.tables import read_source
+from starmart.sources.tables import read_source, spread
 
 log = logging.getLogger("starmart")
 
 
 def mock_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The delivered flat sales rows (50 fields with dates as text, plus source_file)."""
-    return read_source(spark, source_dir, "mock_sales")
+    return spread(read_source(spark, source_dir, "mock_sales"))
 
 
 def sale_files(spark: SparkSession, source_dir: str) -> DataFrame:

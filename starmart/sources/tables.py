@@ -24,6 +24,19 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """df, spread round-robin over the cluster's cores when its scan has fewer splits than cores.
+
+    A large table already arrives in many more splits than there are cores and is returned
+    as it is (no shuffle); a small one stored as one row group would otherwise do all of its
+    per-row work (key hashing, date parsing) in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def sorted_for_storage(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Range partitioned and sorted within partitions on order_by (ascending, NULL first)."""
     cols = [F.col(c).asc_nulls_first() for c in order_by]
