@@ -131,10 +131,15 @@ def add_global_rank(
     dense: bool = False,
     max_tuples_per_task: int = DEFAULT_MAX_TUPLES_PER_TASK,
 ) -> DataFrame:
-    """Adds an int column ``out`` with the rank (or dense rank) of each row over the whole table."""
+    """Adds an int column ``out`` with the rank (or dense rank) of each row over the whole table.
+
+    The input is read twice (tie counts, then the join back), so it is checkpointed first: an
+    aggregated table is small next to the rows it came from, and neither read recomputes it.
+    """
     names = [k.column for k in keys]
     types = [df.schema[n].dataType.simpleString() for n in names]
     checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     ties = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_ties")).checkpoint()
     tuples = ties.count()
     order = [k.order() for k in keys]
