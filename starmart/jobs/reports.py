@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs.common import log, star_from_source
+from starmart.jobs.common import keyed_sales, log, star_from_source
 from starmart.jobs.star import with_star
 from starmart.operators.audit import counts_table, labelled_counts
 from starmart.plans import reports as plans
 from starmart.plans.outputs import REPORT_ORDER, REPORTS
-from starmart.plans.star import Star
+from starmart.plans.star import Star, build_star
 from starmart.sources.tables import Warehouse
 
 
@@ -70,8 +70,16 @@ def sorted_report_write(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Builds the star from the delivered sales and replaces all six reports; one row count per report."""
-    counts = publish_reports_from(spark, star_from_source(spark, source_dir))
+    """Builds the star from the delivered sales and replaces all six reports; one row count per report.
+
+    The keyed sale rows feed every report's star tables, so they are persisted once for the
+    whole publish rather than rehashed per report.
+    """
+    keyed = keyed_sales(spark, source_dir).persist()
+    try:
+        counts = publish_reports_from(spark, build_star(keyed))
+    finally:
+        keyed.unpersist()
     return counts_table(spark, counts)
 
 
