@@ -61,6 +61,16 @@ def rating_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return breakdowns.rating_band_summary(product_rollup(star_from_source(spark, source_dir)))
 
 
+def store_rank_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's revenue rank within every month with sales, and its change from the store's previous ranked month."""
+    return breakdowns.store_rank_history(star_from_source(spark, source_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per first-purchase month, the share of its customers who buy again in each later month."""
+    return breakdowns.customer_retention_cohorts(star_from_source(spark, source_dir))
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) stating what the breakdown jobs return.
 
 _RANK = "CAST(rank() OVER (ORDER BY {order}) AS INTEGER)"
@@ -157,3 +167,28 @@ RATING_BAND_SUMMARY_SQL = with_star(
     "count(*) AS products, sum(orders_count) AS orders_count, sum(sold_quantity) AS sold_quantity, "
     "CAST(sum(total_revenue) AS DECIMAL(35,2)) AS total_revenue FROM per_product GROUP BY ALL"
 )
+
+STORE_RANK_HISTORY_SQL = with_star(
+    ", per_month AS (SELECT store_key, store_name, year, month, count(*) AS orders_count, "
+    "CAST(sum(sale_total_price) AS DECIMAL(24,2)) AS total_revenue FROM sales_mart "
+    "GROUP BY store_key, store_name, year, month), "
+    "ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY year, month ORDER BY total_revenue DESC NULLS LAST, "
+    "orders_count DESC) AS INTEGER) AS month_revenue_rank, "
+    "CAST(count(*) OVER (PARTITION BY year, month) AS INTEGER) AS ranked_stores FROM per_month), "
+    "with_previous AS (SELECT *, lag(month_revenue_rank) OVER (PARTITION BY store_key ORDER BY year, month) "
+    "AS previous_month_rank FROM ranked) "
+    "SELECT store_key, store_name, year, month, orders_count, total_revenue, month_revenue_rank, ranked_stores, "
+    "previous_month_rank, CAST(previous_month_rank - month_revenue_rank AS INTEGER) AS rank_change FROM with_previous"
+)
+
+CUSTOMER_RETENTION_COHORTS_SQL = with_star(
+    ", active AS (SELECT DISTINCT customer_key, year * 12 + month - 1 AS month_index FROM sales_mart), "
+    "with_cohort AS (SELECT *, min(month_index) OVER (PARTITION BY customer_key) AS cohort_index FROM active), "
+    "cells AS (SELECT cohort_index, month_index - cohort_index AS months_since_first, count(*) AS active_customers "
+    "FROM with_cohort GROUP BY ALL) "
+    "SELECT CAST(cohort_index // 12 AS INTEGER) AS cohort_year, CAST(cohort_index % 12 + 1 AS INTEGER) AS cohort_month, "
+    "CAST(months_since_first AS INTEGER) AS months_since_first, active_customers, "
+    "max(CASE WHEN months_since_first = 0 THEN active_customers END) OVER (PARTITION BY cohort_index) AS cohort_customers, "
+    "CAST(active_customers AS DOUBLE) / max(CASE WHEN months_since_first = 0 THEN active_customers END) "
+    "OVER (PARTITION BY cohort_index) AS retention_share FROM cells"
+)

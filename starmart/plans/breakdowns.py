@@ -1,5 +1,6 @@
 """Further breakdowns of the dated sales: per seller, country, brand, product name, store and day,
-category and month, store and month, quarter, customer activity span and rating band.
+category and month, store and month, quarter, customer activity span, rating band, each store's
+monthly revenue rank and customer retention by first-purchase month.
 
 Like the published reports, each breakdown first rolls the dated fact up on the narrowest key it
 needs (an entity key, a date key or both), which Spark aggregates partially on the map side, and
@@ -10,14 +11,14 @@ per month however skewed the sales are; whole-table rankings use the distributed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import exact_mean, parse_month_first_date, period_delta, rating_band, top_n_flag
 from starmart.operators.aggregates import row_count
 from starmart.operators.joins import bounded_broadcast
 from starmart.operators.ranking import add_global_rank, desc
-from starmart.operators.windows import with_group_total, with_previous
+from starmart.operators.windows import with_group_count, with_group_total, with_previous
 from starmart.plans.mart import dated_fact
 from starmart.plans.star import Star
 
@@ -246,3 +247,73 @@ def rating_band_summary(products: DataFrame) -> DataFrame:
             F.sum("total_revenue").cast("decimal(35,2)").alias("total_revenue"),
         )
     )
+
+
+def store_rank_history(star: Star) -> DataFrame:
+    """Per store and month with sales: revenue, its rank among the stores selling that month, and the
+    change from the store's rank in its previous month with sales (positive when it moved up).
+
+    The month's rank is a window partitioned by calendar month over rows already rolled up to one
+    per store and month, so a task sorts one month's stores, never sale rows, and a hot store or
+    month adds no rows to it. The previous rank is a second window per store over those same rows.
+    """
+    per_day = dated_fact(star).groupBy("store_key", "date_key").agg(
+        row_count().alias("orders_count"), F.sum("sale_total_price").alias("total_revenue")
+    )
+    rows = (
+        per_day.join(_calendar(star, "year", "month"), "date_key")
+        .groupBy("store_key", "year", "month")
+        .agg(F.sum("orders_count").alias("orders_count"), F.sum("total_revenue").cast("decimal(24,2)").alias("total_revenue"))
+    )
+    in_month = Window.partitionBy("year", "month").orderBy(F.col("total_revenue").desc_nulls_last(), F.col("orders_count").desc())
+    rows = rows.withColumn("month_revenue_rank", F.rank().over(in_month).cast("int"))
+    rows = with_group_count(rows, ["year", "month"], "ranked_stores")
+    rows = with_previous(rows, ["store_key"], ["year", "month"], "month_revenue_rank", "previous_month_rank")
+    names = star.dim_store.select("store_key", "store_name")
+    return rows.join(names, "store_key").select(
+        "store_key",
+        "store_name",
+        "year",
+        "month",
+        "orders_count",
+        "total_revenue",
+        "month_revenue_rank",
+        F.col("ranked_stores").cast("int").alias("ranked_stores"),
+        "previous_month_rank",
+        (F.col("previous_month_rank") - F.col("month_revenue_rank")).cast("int").alias("rank_change"),
+    )
+
+
+def customer_retention_cohorts(star: Star) -> DataFrame:
+    """Per first-purchase month (cohort) and months since it: the cohort's customers who bought in
+    that month, the cohort's size and their share of it.
+
+    Each customer's distinct active months are found by a partial aggregation, so a customer with a
+    third of all sales shrinks map-side to at most one row per calendar month. The cohort month is
+    a window per customer over those rows (bounded by the calendar), and the final counts are a
+    cohort-by-offset grid whose size depends on the calendar only, so the cohort size is a window
+    over that grid rather than a second pass over the customers.
+    """
+    month_index = F.col("year") * 12 + F.col("month") - 1
+    active = (
+        dated_fact(star)
+        .select("customer_key", "date_key")
+        .join(_calendar(star, "year", "month"), "date_key")
+        .select("customer_key", month_index.alias("month_index"))
+        .distinct()
+    )
+    active = active.withColumn("cohort_index", F.min("month_index").over(Window.partitionBy("customer_key")))
+    cells = active.groupBy("cohort_index", (F.col("month_index") - F.col("cohort_index")).alias("months_since_first")).agg(
+        row_count().alias("active_customers")
+    )
+    first_month = F.when(F.col("months_since_first") == 0, F.col("active_customers"))
+    cells = cells.withColumn("cohort_customers", F.max(first_month).over(Window.partitionBy("cohort_index")))
+    share = F.col("active_customers").cast("double") / F.col("cohort_customers").cast("double")
+    return cells.select(
+        F.floor(F.col("cohort_index") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort_index") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_since_first").cast("int").alias("months_since_first"),
+        "active_customers",
+        "cohort_customers",
+        share.alias("retention_share"),
+    )
