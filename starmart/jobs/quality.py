@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.common import mock_sales
+from starmart.jobs.common import mock_sales, star_from_source
 from starmart.jobs.star import DIMENSION_SQL_COLUMNS, month_first_sql, with_star
 from starmart.plans import quality
 from starmart.plans.star import build_star, with_sale_keys
@@ -41,6 +41,11 @@ def star_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.star_integrity_check(raw, build_star(with_sale_keys(raw)))
 
 
+def product_expiry_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per file, products sold on or after their expiry date, with the rows, units and revenue involved."""
+    return quality.product_expiry_risk(star_from_source(spark, source_dir))
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) stating what the quality jobs return.
 
 PARSE_SALE_DATES_SQL = (
@@ -115,3 +120,13 @@ STAR_INTEGRITY_CHECK_SQL = with_star(
         + ["SELECT 'undated_fact_rows', (SELECT count(*) FROM fact_sales WHERE date_key IS NULL)"]
     )
 )
+
+PRODUCT_EXPIRY_RISK_SQL = with_star(
+    " SELECT f.source_file, f.product_key, p.product_name, p.product_expiry_date, count(*) AS expired_sales, "
+    "sum(f.sale_quantity) AS expired_quantity, CAST(sum(f.sale_total_price) AS DECIMAL(24,2)) AS expired_revenue, "
+    "min(d.date_value) AS first_expired_sale_date, max(d.date_value) AS last_expired_sale_date, "
+    "CAST(max(d.date_value) - p.product_expiry_date AS INTEGER) AS max_days_past_expiry "
+    "FROM fact_sales f JOIN dim_date d ON d.date_key = f.date_key JOIN dim_product p ON p.product_key = f.product_key "
+    "WHERE d.date_value >= p.product_expiry_date "
+    "GROUP BY f.source_file, f.product_key, p.product_name, p.product_expiry_date"
+)

@@ -1,5 +1,6 @@
 """Data-quality views of the delivered sales: unreadable dates, repeated ids, conflicting
-entity attributes, totals that disagree with price times quantity, and the star's invariants.
+entity attributes, totals that disagree with price times quantity, the star's invariants, and
+products sold on or after their expiry date.
 
 Every check is a grouping or an anti join that Spark aggregates partially on the map side, so
 a file, store or key holding a large share of the rows costs one pre-aggregated row per map
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions import parse_month_first_date
 from starmart.operators.aggregates import row_count
+from starmart.operators.joins import bounded_broadcast
+from starmart.plans.mart import dated_fact
 from starmart.plans.star import ENTITY_KEYS, Star, dimension_columns, typed_sale_date, with_sale_keys
 
 
@@ -122,3 +125,37 @@ def star_integrity_check(raw: DataFrame, star: Star) -> DataFrame:
         parts.append(check(f"unresolved_{key}", unresolved, row_count()))
     parts.append(check("undated_fact_rows", fact.where(F.col("date_key").isNull()), row_count()))
     return reduce(DataFrame.unionByName, parts)
+
+
+def product_expiry_risk(star: Star) -> DataFrame:
+    """Per file and product: the dated sales made on or after the product's expiry date, with their
+    rows, units and revenue, the first and last such sale date and the most days past expiry.
+
+    The fact rolls up to one row per file, product and day on the map side before it meets the
+    calendar (a broadcast of at most one row per day) and the product dimension, so the filter on
+    expiry compares far fewer rows than there are sales; products without an expiry date never match.
+    """
+    per_day = dated_fact(star).groupBy("source_file", "product_key", "date_key").agg(
+        row_count().alias("rows"),
+        F.sum("sale_quantity").alias("quantity"),
+        F.sum("sale_total_price").alias("revenue"),
+    )
+    days = bounded_broadcast(star.dim_date.where(F.col("date_key").isNotNull()).select("date_key", "date_value"))
+    expiry = star.dim_product.where(F.col("product_expiry_date").isNotNull()).select(
+        "product_key", "product_name", "product_expiry_date"
+    )
+    expired = (
+        per_day.join(days, "date_key")
+        .join(expiry, "product_key")
+        .where(F.col("date_value") >= F.col("product_expiry_date"))
+    )
+    rows = expired.groupBy("source_file", "product_key", "product_name", "product_expiry_date").agg(
+        F.sum("rows").alias("expired_sales"),
+        F.sum("quantity").alias("expired_quantity"),
+        F.sum("revenue").cast("decimal(24,2)").alias("expired_revenue"),
+        F.min("date_value").alias("first_expired_sale_date"),
+        F.max("date_value").alias("last_expired_sale_date"),
+    )
+    return rows.withColumn(
+        "max_days_past_expiry", F.datediff("last_expired_sale_date", "product_expiry_date").cast("int")
+    )
