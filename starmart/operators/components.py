@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
 
-MAX_ROUNDS = 100
 
-
-def min_label_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def min_label_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """(node, label) for every node, label being the smallest node of its component.
 
-    nodes has one column `node`; memberships has columns `node` and `group`.
+    nodes has one column `node`; memberships has columns `node` and `group`. Labels only ever
+    fall, so the rounds end by themselves when none changes.
     """
     checkpoint_root(nodes.sparkSession)
     links = memberships.select("node", "group").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_min = links.join(labels, "node").groupBy("group").agg(F.min("label").alias("group_label"))
         via_groups = links.join(group_min, "group").groupBy("node").agg(F.min("group_label").alias("candidate"))
         stepped = labels.join(via_groups, "node", "left").select(
@@ -43,7 +42,6 @@ def min_label_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
         labels = jumped
         if changed.isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:
