@@ -9,8 +9,9 @@ confirmed on the full sets.
 
 Documents with equal sets form one class, and only classes are compared. Within an index key,
 classes are compared with one hub picked by hash, never with each other. Hubs differ from key to
-key, so a large group is joined through many hubs. What a key's hubs leave apart is then compared
-exactly: members outside the key's largest component with the members of the others.
+key, so a large group is joined through many hubs. Classes that share a key but are still apart are
+then compared exactly, by a prefix filter: ordered from the rarest shingle to the most frequent,
+similar sets must share one of their first few.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.words import NOT_SPACE, binary_column, blocks, mix, split_words
@@ -30,6 +31,8 @@ CHUNKS, SYMBOLS = 10, 6
 _RANDOM = np.random.default_rng(20)
 _MULTIPLIERS = _RANDOM.integers(1, 1 << 63, CHUNKS * SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
 _WEIGHTS = _RANDOM.integers(1, 1 << 63, (CHUNKS, SYMBOLS), np.uint64) * np.uint64(2) + np.uint64(1)
+#: Cells of the table that tells, before texts are shuffled, which may be needed.
+_CELLS = 1 << 23
 _SALTS = _RANDOM.integers(1, 1 << 63, (CHUNKS, SYMBOLS), np.uint64)
 
 
@@ -103,7 +106,8 @@ def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sets, bounds = shingle_sets(block.column("text"), width)
-            yield pa.RecordBatch.from_arrays([block.column("node"), binary_column(sets, bounds)], ["node", "shingles"])
+            shingles = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(sets.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([block.column("node"), shingles], ["node", "shingles"])
 
     return run
 
@@ -113,7 +117,7 @@ def _confirm(percent: int):
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):
-                a, b = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("left_set", "right_set"))
+                a, b = (batch.column(c)[i].values.to_numpy() for c in ("left_set", "right_set"))
                 if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
                     both = np.concatenate([a, b])
                     both.sort()
@@ -130,23 +134,36 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "node").join(right, "hub").mapInArrow(_confirm(percent), "node bigint, hub bigint")
 
 
-def _left_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (node, hub) that share a key but not a component.
-
-    One side holds only members outside the key's largest component, so a key whose members are
-    nearly all joined yields few pairs however many members it has.
+def _left_apart(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (node, hub) of different components that may be similar, among nodes whose keys span several."""
+    known = members.join(labels, "node")
+    spread = known.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    nodes = known.join(spread, "key", "left_semi").select("node", "label").distinct()
+    shingles = sets.join(nodes, "node").select("node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counted = shingles.join(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("n", "shingle"))
+    # The smaller set shares more of its shingles, so that fewer of its first ones need indexing.
+    least, most = F.ceil(percent * F.col("size") / 100), F.ceil(2 * percent * F.col("size") / (100 + percent))
+    first = counted.withColumn("rank", rank).where((F.col("rank") <= F.col("size") - least + 1) & (F.col("n") > 1))
+    smaller = first.where(F.col("rank") <= F.col("size") - most + 1).select("shingle", "node", "label", "size")
+    larger = first.select("shingle", F.col("node").alias("hub"), F.col("label").alias("other"), F.col("size").alias("hub_size"))
+    ordered = F.struct("size", "node") < F.struct(F.col("hub_size").alias("size"), F.col("hub").alias("node"))
+    fits = (F.col("label") != F.col("other")) & ordered & (100 * F.col("size") >= percent * F.col("hub_size"))
+    return smaller.join(larger, "shingle").where(fits).select("node", "hub").distinct()
+
+
+def _needed_texts(texts: DataFrame, sampled: DataFrame) -> DataFrame:
+    """node and text of the sampled rows.
+
+    A table of which text keys occur, folded to a fixed number of cells, first drops nearly all
+    other texts where they are read; its size is bounded, so that every task can hold it.
     """
-    known = members.join(labels, "node").select("key", "node", "label")
-    parts = known.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
-    most = parts.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-    open_keys = known.join(most.where("parts > 1"), "key")
-    outside = open_keys.where("label != largest").select("key", "node", "label")
-    others = open_keys.select("key", F.col("node").alias("hub"), F.col("label").alias("other"), "largest")
-    return (
-        outside.join(others, "key")
-        .where((F.col("label") != F.col("other")) & ((F.col("other") == F.col("largest")) | (F.col("node") > F.col("hub"))))
-        .select("node", "hub")
-    )
+    cell = F.pmod("text_key", F.lit(_CELLS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(text_key, {_CELLS}) % 63 as int))")
+    cells = sampled.groupBy(F.floor(cell / 63).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = texts.join(F.broadcast(cells), F.floor(cell / 63) == F.col("word")).where(F.col("bits").bitwiseAND(bit) != 0)
+    wanted = sampled.select("node", F.col("doc_id").alias("sample_id"), F.col("text_key").alias("sample_key"))
+    return likely.join(wanted, (F.col("text_key") == F.col("sample_key")) & F.col("doc_id").eqNullSafe(F.col("sample_id"))).select("node", "text")
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -171,26 +188,21 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         .checkpoint()
     )
     keys = classes.select("node", "signature").mapInArrow(_index_keys, "key bigint, node bigint")
+    # The lowest value of key XOR node picks another member for every key, and gives it back.
     hubs = (
         keys.groupBy("key")
-        .agg(F.min(F.struct(F.xxhash64("key", "node").alias("order"), "node")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.col("key").bitwiseXOR(F.col("node"))).alias("lowest"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select("key", F.col("first.node").alias("hub"))
+        .select("key", F.col("lowest").bitwiseXOR(F.col("key")).alias("hub"))
     )
     members = keys.join(hubs, "key").checkpoint()
     compared = members.where("node != hub").select("node", "hub").distinct()
 
     sampled = members.select("node").distinct().join(classes.select("node", "sample.*"), "node")
-    sets = (
-        texts.join(sampled, (texts.text_key == sampled.text_key) & texts.doc_id.eqNullSafe(sampled.doc_id))
-        .select("node", "text")
-        .mapInArrow(_sets(width), "node bigint, shingles binary")
-        .dropDuplicates(["node"])
-        .checkpoint()
-    )
+    sets = _needed_texts(texts, sampled).mapInArrow(_sets(width), "node bigint, shingles array<bigint>").dropDuplicates(["node"]).checkpoint()
     links = _linked(compared, sets, percent).checkpoint()
     labels = _components(links, members)
-    pending = _left_apart(members, labels).distinct().join(compared, ["node", "hub"], "left_anti")
+    pending = _left_apart(members, labels, sets, percent).join(compared, ["node", "hub"], "left_anti")
     pending = pending.join(compared.toDF("hub", "node"), ["node", "hub"], "left_anti")
     late = _linked(pending, sets, percent).checkpoint()
     if not late.isEmpty():
