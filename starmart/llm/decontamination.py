@@ -27,7 +27,7 @@ PHRASES_PER_PASS = 200_000
 #: Free places between two documents, so that no phrase reaches from one into the next.
 _GAP = 64
 _INDEX = (
-    "segment bigint, doc_ids array<bigint>, n_words array<bigint>, doc_places binary, terms binary, term_ends binary, places binary"
+    "segment bigint, doc_ids array<bigint>, text_keys array<bigint>, n_words array<bigint>, doc_places binary, terms binary, term_ends binary, places binary"
 )
 
 
@@ -47,13 +47,14 @@ def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             [
                 pa.array([TaskContext.get().partitionId() << 32 | k]),
                 pa.ListArray.from_arrays([0, len(block)], block.column("doc_id")),
+                pa.ListArray.from_arrays([0, len(block)], block.column("text_key")),
                 pa.ListArray.from_arrays([0, len(block)], pa.array(np.diff(first))),
                 _one((first[:-1] + np.arange(len(block)) * _GAP).astype(np.uint32)),
                 _one(terms),
                 _one(np.cumsum(counts).astype(np.uint32)),
                 _one(places),
             ],
-            ["segment", "doc_ids", "n_words", "doc_places", "terms", "term_ends", "places"],
+            ["segment", "doc_ids", "text_keys", "n_words", "doc_places", "terms", "term_ends", "places"],
         )
 
 
@@ -63,7 +64,7 @@ def build_index(documents: DataFrame, path: str) -> DataFrame:
     Words are runs of digits, letters A-Z in either case and characters beyond ASCII. A null text
     has no words. Every row is indexed by itself, also when its doc_id is null or repeated.
     """
-    documents.select("doc_id", "text").mapInArrow(_index_segments, _INDEX).write.option("compression", "zstd").parquet(path)
+    documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(_index_segments, _INDEX).write.option("compression", "zstd").parquet(path)
     return documents.sparkSession.read.parquet(path)
 
 
@@ -190,11 +191,19 @@ def find_phrases(spark: SparkSession, index: DataFrame, phrases: DataFrame, slac
     return found
 
 
+def clean_documents(documents: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+    """documents without those that contaminated_documents reports; all columns are kept."""
+    found = contaminated_documents(documents, items, width).where("contaminated")
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
+    same = (F.xxhash64("text") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return documents.join(found, same, "left_anti")
+
+
 def contaminated_documents(documents: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """One row per document: how many of its words stand in passages of the items, and which items.
 
     A passage is width consecutive words of an item, or a shorter item as a whole. Returns doc_id,
-    n_words, n_hit (words inside an exact match), items (ids of the items matched exactly, sorted
+    text_key (xxhash64 of the text), n_words, n_hit (words inside an exact match), items (ids of the items matched exactly, sorted
     as strings), near_items (those matched only nearly), contaminated (n_hit > 0). Null texts and
     texts without words match nothing; items with a null id count their words but are not listed.
     """
@@ -206,14 +215,15 @@ def contaminated_documents(documents: DataFrame, items: DataFrame, width: int =
     covered = matches.where("exact").withColumn("fresh", F.greatest(F.lit(0), F.col("last") - F.greatest(F.col("first") - 1, before)))
     hits = covered.groupBy("segment", "doc").agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items"))
     near = matches.where("not exact").groupBy("segment", "doc").agg(F.array_sort(F.collect_set("item_id")).alias("near_items"))
-    rows = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("doc", "row")).select(
-        "segment", F.col("doc").cast("bigint").alias("doc"), F.col("row.doc_ids").alias("doc_id"), F.col("row.n_words").alias("n_words")
+    rows = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "text_keys", "n_words")).alias("doc", "row")).select(
+        "segment", F.col("doc").cast("bigint").alias("doc"), F.col("row.doc_ids").alias("doc_id"), F.col("row.text_keys").alias("text_key"), F.col("row.n_words").alias("n_words")
     )
     none = F.array().cast("array<string>")
     found = rows.join(hits, ["segment", "doc"], "left").join(near, ["segment", "doc"], "left")
     exact_items = F.coalesce("items", none)
     return found.select(
         "doc_id",
+        "text_key",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         exact_items.alias("items"),

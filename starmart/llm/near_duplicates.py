@@ -167,13 +167,14 @@ def _needed_texts(texts: DataFrame, sampled: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
+    """One row per document: doc_id, text_key, n_shingles, group, component_id, kept.
 
     documents has doc_id and text; other columns are ignored. Documents are linked when their
     sets of width-word shingles (words split at white space, A-Z lowered) have a Jaccard
     similarity of at least percent / 100. component_id is the smallest doc_id that links lead to,
-    kept tells whether it is the document's own. A null or wordless text has no shingles and is
-    linked with nothing. Repeated rows are each returned.
+    kept tells whether it is the document's own; group numbers the component, and text_key is the
+    text's hash by xxhash64, to tell rows of one id apart. A null or wordless text has no shingles and is
+    linked with nothing, and has no group. Repeated rows are each returned.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -208,14 +209,30 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     if not late.isEmpty():
         labels = _components(links.unionByName(late), members)
 
-    named = classes.join(labels, "node", "left").select("class_key", "smallest", F.coalesce("label", "node").alias("label"))
-    lowest = named.groupBy("label").agg(F.min("smallest").alias("component_id"))
-    grouped = named.join(lowest, "label").select("class_key", "component_id")
-    # Wordless documents belong to no class; a key of their own keeps them from meeting in one task.
-    key = F.when(F.col("n_shingles") > 0, F.col("class_key"))
-    found = signed.select("doc_id", "n_shingles", key.alias("class_key")).join(grouped, "class_key", "left")
+    named = classes.join(labels, "node", "left").select("class_key", "smallest", F.coalesce("label", "node").alias("group"))
+    lowest = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    grouped = named.join(lowest, "group").select("class_key", "group", "component_id")
+    found = signed.withColumn("class_key", F.when(F.col("n_shingles") > 0, F.col("class_key"))).join(grouped, "class_key", "left")
     component = F.coalesce("component_id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    return found.select(
+        "doc_id", "text_key", "n_shingles", "group", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    )
+
+
+def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """documents with one row of each group of near duplicates, that of the smallest doc_id.
+
+    Groups are those of near_duplicate_groups. Rows without words belong to none and all stay.
+    All columns are kept.
+    """
+    groups = near_duplicate_groups(documents, width, percent).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")
+    chosen = groups.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(row).alias("row")).select("row.doc_id", "row.text_key")
+    wordless = groups.where(F.col("group").isNull()).select("doc_id", "text_key")
+    own = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), "text_key")
+    keyed = documents.withColumn("_row", F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text")))
+    single = keyed.join(chosen.select(own.alias("_row")), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(keyed.join(wordless.select(own.alias("_row")), "_row", "left_semi")).select(documents.columns)
 
 
 def _components(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from starmart.llm import byte_bpe, token_counts
 from starmart.llm.decontamination import contaminated_documents
 from starmart.llm.fingerprints import fingerprint_documents
 from starmart.llm.licenses import scan_licenses
+from starmart.llm.line_dedup import remove_repeated_passages
 from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.quality import score_quality
 from starmart.llm.url_filter import judge_urls
 from starmart.sources.tables import read_source
 
@@ -44,6 +46,17 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's own evidence of quality, that of its source and language, and the verdict."""
+    scored = score_quality(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels"))
+    return scored.select("doc_id", "evidence", "host_good", "path_good", "score", "good")
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without passages of fifty words or more that an earlier document has."""
+    return remove_repeated_passages(read_source(spark, source_dir, "documents"), min_words=50).select("doc_id", "text", "removed_lines")
+
+
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """License names and notices in every document."""
     return scan_licenses(read_source(spark, source_dir, "documents")).select(
@@ -75,7 +88,7 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their pairs of words."""
-    return near_duplicate_groups(read_source(spark, source_dir, "documents"), width=2, percent=80)
+    return near_duplicate_groups(read_source(spark, source_dir, "documents"), width=2, percent=80).drop("text_key", "group")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
