@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.llm import byte_bpe, token_counts
 from starmart.llm.decontamination import contaminated_documents
 from starmart.llm.fingerprints import fingerprint_documents
+from starmart.llm.language_model import score_texts
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.line_dedup import remove_repeated_passages
 from starmart.llm.near_duplicates import near_duplicate_groups
@@ -37,6 +38,14 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document under a model that has not seen a tenth of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    ranks = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    scored = score_texts(read_source(spark, source_dir, "documents"), ~held_out, ranks)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document that stand in passages of ten words of a benchmark item."""
     found = contaminated_documents(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"), 10)
