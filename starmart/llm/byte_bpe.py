@@ -10,6 +10,7 @@ piece of n bytes grows almost in proportion to n, also for pieces of millions of
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -22,7 +23,7 @@ from starmart.llm.words import blocks
 
 #: How text is split into pieces that are encoded by themselves.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 600_000
+_REMEMBERED = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -123,7 +124,7 @@ class _Pieces(dict):
         if ids is None:
             data = piece.encode()
             whole = self.codec.ranks.get(data)
-            ids = np.array(self.codec.merge(data) if whole is None else [whole], np.int32).tobytes()
+            ids = array("i", self.codec.merge(data) if whole is None else [whole]).tobytes()
         if len(piece) <= 40:
             if len(self) >= _REMEMBERED:
                 self.older = dict(self)
@@ -142,12 +143,13 @@ def _codec(ranks: dict[bytes, int]) -> Codec:
     return _CODECS[id(ranks)]
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """documents with a column tokens, the ids of text; a column of that name is replaced.
+def encode(documents: DataFrame, ranks: dict[bytes, int], restore: bool = False) -> DataFrame:
+    """documents with a column tokens, the ids of text, and with restore also decoded.
 
-    A null or empty text has no tokens. All other columns and rows are kept as they are.
+    decoded holds the bytes that the ids stand for. Columns of these names are replaced, all other
+    columns and rows are kept. A null or empty text has no tokens and decodes to no bytes.
     """
-    rows = documents.drop("tokens")
+    rows = documents.drop("tokens", "decoded")
     sent = rows.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,11 +157,12 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for block in blocks(batches):
             ids = [codec.encode(text or "") for text in block.column("text").to_pylist()]
             bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(bounds, np.concatenate(ids))
-            yield pa.RecordBatch.from_arrays([*block.columns, tokens], [*block.schema.names, "tokens"])
+            made = {"tokens": pa.ListArray.from_arrays(bounds, np.concatenate(ids))}
+            if restore:
+                made["decoded"] = pa.array(map(codec.decode, ids), pa.binary())
+            yield pa.RecordBatch.from_arrays([*block.columns, *made.values()], [*block.schema.names, *made])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(run, f"{fields}, tokens array<int>")
+    return rows.mapInArrow(run, _schema(rows, "tokens array<int>" + ", decoded binary" * restore))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -175,5 +178,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 texts = [codec.decode(np.asarray(ids.values)) if ids.is_valid else b"" for ids in block.column("tokens")]
                 yield pa.RecordBatch.from_arrays([*block.columns, pa.array(texts, pa.binary())], [*block.schema.names, "decoded"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(run, f"{fields}, decoded binary")
+    return rows.mapInArrow(run, _schema(rows, "decoded binary"))
+
+
+def _schema(rows: DataFrame, more: str) -> str:
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), more])

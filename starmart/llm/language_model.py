@@ -27,7 +27,7 @@ from starmart.session import checkpoint_root
 #: Least share of all tokens for a word of its own; so there are 1 / FREQUENT such words at most.
 FREQUENT = 3e-7
 #: Subword ids in use, scored ids of a window, width of the layer, and texts that train it at most.
-SUBWORDS, STEP, WIDTH, SAMPLE = 512, 16, 16, 3_000
+SUBWORDS, STEP, WIDTH, SAMPLE = 384, 16, 16, 3_000
 #: Classes of texts, and the bits of the word hashes that tell them apart.
 TOPICS, _TOPIC_BITS = 8, 15
 _BEGIN, _PAD = SUBWORDS, SUBWORDS + 1
@@ -35,6 +35,16 @@ _END = np.uint64(0)  # stands for the end of a text among the words' hashes
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+def _grown(x: np.ndarray) -> np.ndarray:
+    """(1 + x / 8) ** 8, in place: grows much like exp(x) for what attention adds, at a fraction of the time."""
+    np.maximum(x, -7.0, out=x)
+    x *= np.float32(0.125)
+    x += np.float32(1)
+    for _ in range(3):
+        np.multiply(x, x, out=x)
+    return x
+
+
 class Attention:
     """One layer of causal self-attention over subword ids, on top of the ids' neighbour counts."""
 
@@ -49,21 +59,21 @@ class Attention:
         alone = np.bincount(every, minlength=SUBWORDS) + 0.5
         pairs = np.bincount(before * SUBWORDS + every, minlength=(SUBWORDS + 2) * SUBWORDS).reshape(-1, SUBWORDS)
         self.pairs = np.log((pairs + 5 * alone / alone.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)).astype(np.float32)
+        self.shares = np.exp(self.pairs)
         # The second half of a window asks; it sees the first half and itself, up to the id asked for.
-        self.hidden = np.arange(2 * STEP) > np.arange(STEP)[:, None] + STEP
+        self.hidden = np.where(np.arange(2 * STEP) > np.arange(STEP)[:, None] + STEP, -1e9, 0).astype(np.float32)
 
     def forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Log-probabilities of all ids after each id in the second half of the windows, and what led there."""
+        """What attention adds to the weight of all ids after each id in the second half of the windows, and what led there."""
         x = self.ids[seen] + self.places
         q, k, v = x[:, STEP:] @ self.query, x @ self.key, x @ self.value
         score = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-        score[np.broadcast_to(self.hidden, score.shape) | (seen == _PAD)[:, None, :]] = -1e9
+        score += self.hidden
+        score += np.where(seen == _PAD, np.float32(-1e9), np.float32(0))[:, None, :]
         weight = np.exp(score - score.max(axis=2, keepdims=True))
         weight /= weight.sum(axis=2, keepdims=True)
         mixed = weight @ v
-        logits = (mixed.reshape(-1, WIDTH) @ self.out).reshape(len(seen), STEP, SUBWORDS)
-        logits += self.pairs[seen[:, STEP:]]
-        return logits, mixed, weight, v, k, q, x
+        return (mixed.reshape(-1, WIDTH) @ self.out).reshape(len(seen), STEP, SUBWORDS), mixed, weight, v, k, q, x
 
     def train(self, texts: list[np.ndarray], steps: int = 600, size: int = 96) -> Attention:
         """Fits all but the neighbour counts with Adam on windows drawn from texts."""
@@ -75,10 +85,11 @@ class Attention:
             some = draw.integers(0, len(seen), size)
             ids, target = seen[some], wanted[some]
             logits, mixed, weight, v, k, q, x = self.forward(ids)
-            d = np.exp(logits - logits.max(axis=2, keepdims=True))
+            slope = 1 / (1 + np.maximum(logits, -7.0) / 8)
+            d = _grown(logits) * self.shares[ids[:, STEP:]]
             d /= d.sum(axis=2, keepdims=True)
             d[np.arange(size)[:, None], np.arange(STEP), np.maximum(target, 0)] -= 1
-            d *= (target >= 0)[:, :, None] / np.float32(max(1, (target >= 0).sum()))
+            d *= slope * (target >= 0)[:, :, None] / np.float32(max(1, (target >= 0).sum()))
             d_mixed = d @ self.out.T
             d_weight = d_mixed @ v.transpose(0, 2, 1)
             d_score = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
@@ -96,15 +107,16 @@ class Attention:
                 part -= (rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
         return self
 
-    def log10(self, texts: list[np.ndarray], size: int = 256) -> np.ndarray:
+    def log10(self, texts: list[np.ndarray], size: int = 64) -> np.ndarray:
         """Log10 probability of the ids of each text."""
         seen, wanted, owner = windows(texts)
         total = np.zeros(len(texts))
         for i in range(0, len(seen), size):
-            logits, target = self.forward(seen[i : i + size])[0], wanted[i : i + size]
-            chosen = np.take_along_axis(logits, np.maximum(target, 0)[:, :, None], axis=2)[:, :, 0]
-            np.exp(logits, out=logits)
-            found = np.where(target >= 0, chosen - np.log(logits.sum(axis=2)), 0).sum(axis=1)
+            ids, target = seen[i : i + size], wanted[i : i + size]
+            weight = _grown(self.forward(ids)[0])
+            weight *= self.shares[ids[:, STEP:]]
+            chosen = np.take_along_axis(weight, np.maximum(target, 0)[:, :, None], axis=2)[:, :, 0]
+            found = np.where(target >= 0, np.log(np.maximum(chosen, 1e-30) / weight.sum(axis=2)), 0).sum(axis=1)
             total += np.bincount(owner[i : i + size], found, len(texts))
         return total / np.log(10)
 
@@ -236,7 +248,7 @@ def score_texts(documents: DataFrame, training: Column, ranks: dict[bytes, int])
     """One row per document: doc_id, training, n_tokens, n_known, train_tokens, base_score, score.
 
     documents has doc_id and text; training, an expression over them, tells which rows the model
-    learns from. ranks is a byte-level BPE table, of which the first 512 are the subwords. Tokens
+    learns from. ranks is a byte-level BPE table, of which the first 384 are the subwords. Tokens
     are the words split at white space, A-Z lowered, and the end of the text. n_known counts those that
     occur in training, train_tokens all training tokens. base_score sums the log10 shares of the
     tokens' counts, smoothed by 0.1; score is the model's log10 probability. A null text is empty

@@ -76,8 +76,7 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
     ranks = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode(read_source(spark, source_dir, "documents").select("doc_id", "text"), ranks)
-    decoded = byte_bpe.decode(encoded.select("doc_id", "tokens"), ranks)
+    decoded = byte_bpe.encode(read_source(spark, source_dir, "documents").select("doc_id", "text"), ranks, restore=True)
     return decoded.select(
         "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), _sha256(_joined(F.col("tokens"))).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256")
     )
