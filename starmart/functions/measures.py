@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,12 +22,16 @@ def round_half_up(value: str | Column, places: int = 2) -> Column:
 
 
 def exact_mean(total: str | Column, count: str | Column, places: int = 2) -> Column:
-    """total / count rounded half away from zero, computed in exact decimal arithmetic.
+    """total / count rounded half away from zero, computed in whole units of the last place.
 
-    Used in place of round(avg(x), places) because avg of a decimal is first rounded to
-    six places, which can shift a value lying just below a half cent.
+    Neither avg nor the division of decimals will do: both first round to a fixed number of places,
+    which can lift a value lying just below a half to the half itself.
     """
-    return F.round(F.try_divide(_col(total), _col(count).cast("decimal(20,0)")), places)
+    count = _col(count).cast("decimal(20,0)")
+    twice = F.abs(_col(total)) * F.lit(2 * 10**places) + count
+    units = F.call_function("div", twice.cast("decimal(38,6)"), (count * 2).cast("decimal(38,6)"))
+    mean = F.signum(_col(total)).cast("decimal(1,0)") * units.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))
+    return F.when(count != 0, mean)
 
 
 def average_ticket(total: str | Column, rows: str | Column, places: int = 2) -> Column:

@@ -5,22 +5,17 @@ ranking is computed over the distinct sort-key tuples instead, with their multip
 
 1. Collapse ties: one row per distinct sort-key tuple with its row count (a partial
    aggregation, so a tuple shared by a third of all rows is one row after the map side).
-2. If there are at most ``max_tuples_per_task`` tuples, one ordered window over them is
-   bounded work and is used directly.
-3. Otherwise the tuples are split into contiguous ranges. Boundaries are chosen once from a
-   bounded sample and fixed as literals, so every evaluation assigns the same range; the
-   range of a tuple is found with a binary search over the boundaries compiled into one
-   expression. Each range is ranked on its own, and a broadcast table of per-range counts
-   (one row per range) supplies the offset of every range.
-4. Ranks are joined back to the input rows on the sort keys, NULL matching NULL.
+2. Spark's range partitioning deals the tuples out in sort order; a checkpoint fixes which
+   partition holds which tuple. Each partition is ranked on its own, and a broadcast table of
+   per-partition counts (one row per partition) supplies its offset.
+3. Ranks are joined back to the input rows on the sort keys, NULL matching NULL.
 
 ``rank`` is 1 + the rows that sort strictly before; ``dense`` is 1 + the distinct tuples that
-sort strictly before. Equal tuples always share a range, so ties are never split.
+sort strictly before. Ties are one tuple, so they are never split.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,10 +25,6 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import bounded_broadcast, join_null_safe
 from starmart.session import checkpoint_root
 
-DEFAULT_MAX_TUPLES_PER_TASK = 2_000_000
-SAMPLE_PER_RANGE = 64
-MAX_RANGES = 1024
-
 
 @dataclass(frozen=True)
 class SortKey:
@@ -63,118 +54,25 @@ def asc(column: str, nulls_first: bool = True) -> SortKey:
     return SortKey(column, False, nulls_first)
 
 
-def _sorts_before(key: SortKey, value, literal) -> Column:
-    """True when the column value sorts strictly before a literal boundary value."""
-    c = F.col(key.column)
-    if value is None:
-        return F.lit(False) if key.nulls_go_first else c.isNotNull()
-    strictly = (c > literal) if key.descending else (c < literal)
-    if key.nulls_go_first:
-        return c.isNull() | strictly
-    return F.coalesce(strictly, F.lit(False))
-
-
-def _tuple_sorts_before(keys: Sequence[SortKey], boundary: Sequence, types: Sequence[str]) -> Column:
-    """Lexicographic 'row sorts strictly before boundary' over several sort keys."""
-    result = None
-    equal_so_far = None
-    for key, value, dtype in zip(keys, boundary, types):
-        literal = None if value is None else F.lit(value).cast(dtype)
-        before = _sorts_before(key, value, literal)
-        term = before if equal_so_far is None else (equal_so_far & before)
-        result = term if result is None else (result | term)
-        eq = F.col(key.column).isNull() if value is None else F.col(key.column).eqNullSafe(literal)
-        equal_so_far = eq if equal_so_far is None else (equal_so_far & eq)
-    return result
-
-
-def range_index(keys: Sequence[SortKey], boundaries: Sequence[Sequence], types: Sequence[str]) -> Column:
-    """Number of boundaries that sort at or before the row: a binary search compiled into CASE WHENs."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_tuple_sorts_before(keys, boundaries[mid], types), search(lo, mid)).otherwise(
-            search(mid + 1, hi)
-        )
-
-    return search(0, len(boundaries))
-
-
-def _choose_boundaries(ties: DataFrame, keys: Sequence[SortKey], tuples: int, per_task: int) -> list[tuple]:
-    ranges = min(MAX_RANGES, max(2, math.ceil(2 * tuples / per_task)))
-    wanted = ranges * SAMPLE_PER_RANGE
-    fraction = min(1.0, wanted / tuples)
-    names = [k.column for k in keys]
-    sample = (
-        ties.select(*names)
-        .sample(withReplacement=False, fraction=fraction, seed=17)
-        .orderBy(*[k.order() for k in keys])
-        .collect()
-    )
-    if not sample:
-        return []
-    step = max(1, len(sample) // ranges)
-    picked: list[tuple] = []
-    for i in range(step, len(sample), step):
-        b = tuple(sample[i][n] for n in names)
-        if not picked or picked[-1] != b:
-            picked.append(b)
-    return picked
-
-
-def add_global_rank(
-    df: DataFrame,
-    keys: Sequence[SortKey],
-    out: str,
-    dense: bool = False,
-    max_tuples_per_task: int = DEFAULT_MAX_TUPLES_PER_TASK,
-) -> DataFrame:
+def add_global_rank(df: DataFrame, keys: Sequence[SortKey], out: str, dense: bool = False) -> DataFrame:
     """Adds an int column ``out`` with the rank (or dense rank) of each row over the whole table.
 
     The input is read twice (tie counts, then the join back), so it is checkpointed first: an
     aggregated table is small next to the rows it came from, and neither read recomputes it.
     """
     names = [k.column for k in keys]
-    types = [df.schema[n].dataType.simpleString() for n in names]
+    order = [k.order() for k in keys]
     checkpoint_root(df.sparkSession)
     df = df.checkpoint()
-    ties = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_ties")).checkpoint()
-    tuples = ties.count()
-    order = [k.order() for k in keys]
-    if tuples <= max_tuples_per_task:
-        w = Window.orderBy(*order)
-        before = F.sum("_ties").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        value = F.row_number().over(w) if dense else F.coalesce(before, F.lit(0)) + 1
-        ranked = ties.select(*names, value.cast("int").alias(out))
-    else:
-        boundaries = _choose_boundaries(ties, keys, tuples, max_tuples_per_task)
-        bucketed = ties.withColumn("_range", range_index(keys, boundaries, types))
-        w = Window.partitionBy("_range").orderBy(*order)
-        local = bucketed.select(
-            *names,
-            "_range",
-            F.coalesce(F.sum("_ties").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-                "_rows_before_local"
-            ),
-            F.row_number().over(w).alias("_tuples_upto_local"),
-        )
-        # One row per range; the ranges are bounded by MAX_RANGES, so this window and broadcast are small.
-        per_range = bucketed.groupBy("_range").agg(
-            F.sum("_ties").alias("_rows"), F.count(F.lit(1)).alias("_tuples")
-        )
-        cw = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_range.select(
-            "_range",
-            F.coalesce(F.sum("_rows").over(cw), F.lit(0)).alias("_rows_offset"),
-            F.coalesce(F.sum("_tuples").over(cw), F.lit(0)).alias("_tuples_offset"),
-        )
-        joined = local.join(bounded_broadcast(offsets), "_range")
-        value = (
-            F.col("_tuples_offset") + F.col("_tuples_upto_local")
-            if dense
-            else F.col("_rows_offset") + F.col("_rows_before_local") + 1
-        )
-        ranked = joined.select(*names, value.cast("int").alias(out))
+    ties = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_ties"))
+    dealt = ties.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy("_range").orderBy(*order)
+    rows_before = F.coalesce(F.sum("_ties").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    local = dealt.select(*names, "_range", (F.row_number().over(w) if dense else rows_before + 1).alias("_local"))
+    # One row per partition, so this window and the broadcast are small.
+    sizes = dealt.groupBy("_range").agg((F.count(F.lit(1)) if dense else F.sum("_ties")).alias("_size"))
+    cw = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(cw), F.lit(0)).alias("_offset"))
+    ranked = local.join(bounded_broadcast(offsets), "_range")
+    ranked = ranked.select(*names, (F.col("_offset") + F.col("_local")).cast("int").alias(out))
     return join_null_safe(df, ranked, names)

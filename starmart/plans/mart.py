@@ -11,13 +11,11 @@ from starmart.plans.star import Star
 
 
 def dated_fact(star: Star) -> DataFrame:
-    """Fact rows whose date resolves in dim_date; undated sales are left out of every report.
+    """Fact rows with a date; undated sales are left out of every report.
 
-    dim_date holds at most one row per calendar day of a four-digit year, so its keys are a
-    proven-small broadcast and the semi join never shuffles the fact.
+    dim_date has a row for every date_key of the fact, so the key alone tells, without a join.
     """
-    dates = star.dim_date.select("date_key").where(F.col("date_key").isNotNull())
-    return star.fact_sales.join(bounded_broadcast(dates), "date_key", "left_semi")
+    return star.fact_sales.where(F.col("date_key").isNotNull())
 
 
 def sales_mart(star: Star) -> DataFrame:

@@ -1,15 +1,20 @@
 """The layered warehouse: raw, dwh and analytics layers of Parquet tables, addressed as layer.name.
 
 Layers are catalog databases and tables are external Parquet tables under one root folder, so
-a table survives the session and is replaced whole by an overwrite. Sorted tables are range
+a table survives the session. A table is replaced by writing a new version to a folder of its own
+and then pointing the catalog at it: readers of an earlier version keep their files, and a write that
+fails leaves the table as it was. Old versions stay until they are cleaned up by age. Sorted tables are range
 partitioned and sorted within partitions on their key before writing, so the files read in
 order yield non-decreasing keys and Parquet statistics let later scans skip row groups.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,15 +80,27 @@ class Warehouse:
         if order_by:
             df = sorted_for_storage(df, order_by)
         obs = Observation(f"{layer}.{name}")
-        (
-            df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .format("parquet")
-            .option("path", self.path(layer, name))
-            .saveAsTable(f"{layer}.{name}")
-        )
+        path = f"{self.path(layer, name)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").save(path)
+        self._point(f"{layer}.{name}", path)
         return int(obs.get["rows"])
 
+    def _point(self, table: str, path: str) -> None:
+        """Makes the catalog table stand for the Parquet files at path, also when another job does the same."""
+        schema = self.spark.read.parquet(path).schema
+        for attempt in range(10):
+            try:
+                if self.spark.catalog.tableExists(table) and self.spark.table(table).schema == schema:
+                    self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                    self.spark.catalog.refreshTable(table)
+                else:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                    self.spark.catalog.createTable(table, path, "parquet", schema)
+                return
+            except AnalysisException as error:
+                if attempt == 9 or error.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND"):
+                    raise
+
     def create_table(self, layer: str, name: str, schema: T.StructType) -> None:
         """Creates an empty typed table unless layer.name exists; an existing one is left as it is."""
         self.create_layers()

@@ -48,6 +48,6 @@ def test_range_path_matches_brute_force(spark, dense, seed):
     rows += [{"id": 1000 + i, "a": 5, "b": Decimal("2.00")} for i in range(150)]  # one hot tie group
     df = spark.createDataFrame([(r["id"], r["a"], r["b"]) for r in rows], "id int, a int, b decimal(6,2)")
     for keys in ([desc("a"), desc("b")], [asc("a", nulls_first=False), desc("b", nulls_first=True)]):
-        got = {r.id: r.r for r in add_global_rank(df, keys, "r", dense=dense, max_tuples_per_task=7).collect()}
+        got = {r.id: r.r for r in add_global_rank(df, keys, "r", dense=dense).collect()}
         want = dict(zip((r["id"] for r in rows), _brute(rows, keys, dense)))
         assert got == want

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,7 +56,7 @@ def test_layers_and_raw_table_are_created_once(spark):
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_sorted_write_stores_files_in_key_order(spark, sample):
     reports.sorted_report_write(spark, f"{data_root()}/{sample}").count()
-    folder = Warehouse(spark).path("analytics", "product_sales_report")
+    folder = os.path.dirname(Warehouse(spark).table("analytics", "product_sales_report").inputFiles()[0])
     keys = []
     for f in sorted(glob.glob(os.path.join(folder.removeprefix("file:"), "part-*.parquet"))):
         t = pq.read_table(f, columns=["product_sales_rank", "product_key"])
@@ -70,3 +71,26 @@ def test_rerun_of_the_refresh_changes_nothing(spark, sf0001):
     rows = out.collect()
     assert len(rows) == 14
     assert all(r.same and r.rows_first == r.rows_second for r in rows)
+
+
+def test_a_result_stays_readable_after_its_table_is_replaced(spark, sf0001):
+    first = star.dim_date(spark, sf0001)
+    rows = first.count()
+    star.dim_date(spark, sf0001)
+    assert len(first.collect()) == rows
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark):
+    wh = Warehouse(spark)
+    wh.write(spark.range(3), "raw", "kept")
+    with pytest.raises(Exception):
+        wh.write(spark.range(5).selectExpr("raise_error('made up for this test') AS id"), "raw", "kept")
+    assert wh.table("raw", "kept").count() == 3
+
+
+def test_jobs_that_replace_a_table_at_once_all_succeed(spark):
+    wh = Warehouse(spark)
+    with ThreadPoolExecutor(4) as pool:
+        written = list(pool.map(lambda n: wh.write(spark.range(n), "raw", "shared"), (1, 2, 3, 4)))
+    assert written == [1, 2, 3, 4]
+    assert wh.table("raw", "shared").count() in written
