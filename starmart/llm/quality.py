@@ -55,7 +55,9 @@ def fit(texts: pa.Array, bad: np.ndarray, rounds: int = 400) -> tuple[np.ndarray
     Only words whose share of bad texts differs from that of all texts by more than chance explains
     (five standard deviations) have a weight, so that rare words are not learned by heart.
     """
-    owner, feature, shape = features(texts)
+    parts = [features(texts.slice(at, 200)) for at in range(0, len(texts), 200)]
+    owner = np.concatenate([own + 200 * k for k, (own, _, _) in enumerate(parts)])
+    feature, shape = (np.concatenate([part[i] for part in parts]) for i in (1, 2))
     n, n_bad = np.bincount(feature, minlength=1 << _BITS), np.bincount(feature, bad[owner], 1 << _BITS)
     told = (n >= 5) & (np.abs(n_bad - n * bad.mean()) > 5 * np.sqrt(n * bad.mean() * (1 - bad.mean())))
     owner, feature = owner[told[feature]], feature[told[feature]]

@@ -26,7 +26,7 @@ from starmart.llm.byte_bpe import PATTERN
 from starmart.llm.words import blocks
 
 CHUNK = 1 << 16
-_PIECES, _STATES = 800_000, 300_000
+_PIECES, _STATES = 400_000, 200_000
 #: A token never reaches from other characters into the white space after them.
 _SEAM, _LAST_SEAM = (regex.compile(way + r"(?<=\S)(?=\s)") for way in ("", "(?r)"))
 
@@ -66,11 +66,11 @@ class Transducer:
                         self.ends.append(None)
                         self.inner.append(False)
                 self.ends[node] = i
-        self.apart: dict[tuple[int, int], bool] = {}
         self.restart()
 
     def restart(self) -> None:
         """Forgets all compiled states; they are compiled anew when needed."""
+        self.apart: dict[tuple[int, int], bool] = {}
         start = ((0, None, 0),)
         self.states, self.numbers, self.moves = [start], {start: 0}, {}
 
