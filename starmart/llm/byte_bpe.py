@@ -139,6 +139,7 @@ _CODECS: dict[int, Codec] = {}
 def _codec(ranks: dict[bytes, int]) -> Codec:
     """The codec of a broadcast table of ranks, kept by the worker for its next tasks."""
     if id(ranks) not in _CODECS:
+        _CODECS.clear()
         _CODECS[id(ranks)] = Codec(ranks)
     return _CODECS[id(ranks)]
 

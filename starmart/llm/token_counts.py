@@ -183,6 +183,7 @@ _COUNTERS: dict[int, Counter] = {}
 def _counter(tokenizer: dict) -> Counter:
     """The counter of a broadcast tokenizer, kept by the worker for its next tasks."""
     if id(tokenizer) not in _COUNTERS:
+        _COUNTERS.clear()
         _COUNTERS[id(tokenizer)] = Counter(tokenizer)
     return _COUNTERS[id(tokenizer)]
 
