@@ -24,18 +24,20 @@ def merged_raw_table(wh: Warehouse, name: str = MERGED_TABLE) -> FileReplacedTab
 
 def apply_csv_drops(spark: SparkSession, table: FileReplacedTable, landing: str, drops: DataFrame) -> int:
     """Applies the drops (drop_id, file_name, delivered_at) of a landing folder that the table's
-    ledger does not hold yet, in delivered_at order (ties: drop_id); returns drops applied.
+    ledger does not hold yet, in delivered_at order (ties: drop_id); returns drops loaded.
 
-    Applying pending drops in order leaves each name with its latest drop, so only that drop's
-    file is read; the earlier ones are recorded as replaced.
+    Applying drops in order leaves each name with its latest drop, so only that drop's file is
+    read, and none if a later one was applied before; the others are recorded as replaced.
     """
     # Checkpointed, not cached: the ledger this reads is appended below, and a recomputation
     # after that append must not see a different set of pending drops.
     checkpoint_root(spark)
-    pending = drops.join(table.applied().select(F.col("delivery_id").alias("drop_id")), "drop_id", "left_anti").checkpoint()
-    latest = csv.latest_deliveries(pending)
+    applied = table.applied().select(F.col("delivery_id").alias("drop_id"), "file_name", "delivered_at").checkpoint()
+    pending = drops.select("drop_id", "file_name", "delivered_at").join(applied, "drop_id", "left_anti").checkpoint()
+    latest = csv.latest_deliveries(pending.unionByName(applied)).join(pending.select("drop_id"), "drop_id", "left_semi")
     ids = sorted(r.drop_id for r in latest.select("drop_id").collect())
     if not ids:
+        table.record(pending.select(F.col("drop_id").alias("delivery_id"), "file_name", "delivered_at", F.lit(None).cast("bigint").alias("records")))
         return 0
     scan = csv.scan_sales_csv(spark, csv.drop_paths(landing, ids), landing)
     drop_id = F.col("drop_id").cast("bigint").alias("drop_id")

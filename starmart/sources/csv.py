@@ -119,6 +119,18 @@ def file_lineage(spark: SparkSession, landing: str, deliveries: DataFrame) -> Da
     )
 
 
+def loaded_value(name: str, dtype: T.DataType) -> Column:
+    """The int or decimal that the typed scan loads for the text of a field, NULL if none.
+
+    Blanks are never part of a number. Decimals may have thousands separators and exponents and are
+    rounded half up to their scale; values too wide for the column do not fit.
+    """
+    text = F.col(name)
+    if isinstance(dtype, T.DecimalType):
+        return F.when(~text.rlike(r"[\x00-\x20]"), F.replace(text, F.lit(","), F.lit("")).try_cast(dtype))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(dtype))
+
+
 def _string_schema() -> T.StructType:
     return T.StructType(
         [T.StructField(n, T.StringType(), True) for n in SALES_COLUMNS]
@@ -131,8 +143,8 @@ def malformed_records(spark: SparkSession, landing: str, deliveries: DataFrame)
     decimal column, over every delivery in a landing folder.
 
     Each record is read as 50 text fields; the reader flags a record whose field count is not 50
-    in the corrupt-record column. Otherwise the first field whose text does not convert to its
-    column type (decimals rounded half up to their scale, too-wide values failing) is reported.
+    in the corrupt-record column. Otherwise the first field that the typed scan loads as NULL
+    although it has text is reported.
     Records are numbered from 1 in file order: a file is read whole by one task, so the reader's
     row ids within a file are consecutive and the first record's id is the file's minimum.
     """
@@ -146,7 +158,7 @@ def malformed_records(spark: SparkSession, landing: str, deliveries: DataFrame)
     first = text.groupBy("_path").agg(F.min("_row_id").alias("_first_id"))
     typed = [(i + 1, name, dtype) for i, (name, dtype) in enumerate(SALES_FIELDS) if not isinstance(dtype, T.StringType)]
     bad = [
-        F.when(F.col(name).isNotNull() & F.col(name).try_cast(dtype).isNull(), F.lit(pos))
+        F.when(F.col(name).isNotNull() & loaded_value(name, dtype).isNull(), F.lit(pos))
         for pos, name, dtype in typed
     ]
     first_bad = reduce(lambda a, b: F.coalesce(a, b), bad)
