@@ -14,14 +14,12 @@ HEAVY_HITTER_SHARE = 0.01
 
 
 def approx_distinct_customers_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct customers per store name, over fact rows joined to the store dimension."""
+    """Distinct customers per store name; the fact is reduced to its pairs of store and customer before the join."""
     star = star_from_source(spark, source_dir)
-    rows = star.fact_sales.select("store_key", "customer_key").join(
+    rows = star.fact_sales.select("store_key", "customer_key").distinct().join(
         star.dim_store.select("store_key", "store_name"), "store_key"
     )
-    return approximate.approx_distinct_by(rows, "store_name", "customer_key").withColumnRenamed(
-        "_approx", "approx_customers"
-    )
+    return approximate.distinct_by(rows, "store_name", "customer_key").withColumnRenamed("_distinct", "approx_customers")
 
 
 def approx_sale_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

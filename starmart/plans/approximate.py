@@ -1,8 +1,7 @@
-"""Approximate aggregates with bounded error: distinct counts, quantiles and heavy hitters.
+"""Aggregates within a bounded error: distinct counts, quantiles and heavy hitters.
 
-Each is a single aggregation with fixed-size partial state per group (a HyperLogLog++ sketch,
-a Greenwald-Khanna summary or a running sum), so a hot group is combined map-side and never
-gathered into one task.
+Partial results (distinct pairs, a Greenwald-Khanna summary or a running sum) are combined
+map-side, so a hot group is never gathered into one task.
 """
 
 from __future__ import annotations
@@ -10,33 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; groups whose estimate falls below
-# EXACT_BELOW are recounted exactly, as the sketch's error is not negligible there.
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 200
-
 # Quantile summary accuracy: the returned value's rank is within n / QUANTILE_ACCURACY of the target.
 QUANTILE_ACCURACY = 10000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_by(df: DataFrame, group: str, value: str) -> DataFrame:
-    """group and the estimated number of distinct values in each group (NULL group included).
+def distinct_by(df: DataFrame, group: str, value: str) -> DataFrame:
+    """group and its number of distinct non-NULL values (NULL group included).
 
-    Large groups keep the sketch's estimate; small ones (estimate under EXACT_BELOW) are
-    recounted exactly from their (group, value) pairs, which are few by construction.
+    Exact at every size: the pairs are shuffled by group and value together, so a hot group is
+    counted by many tasks.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(F.col(group).alias("_g"))
-    exact = (
-        df.join(small, F.col(group).eqNullSafe(F.col("_g")), "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct(value).alias("_exact"))
-        .withColumnRenamed(group, "_g")
-    )
-    return est.join(exact, F.col(group).eqNullSafe(F.col("_g")), "left").select(
-        group, F.coalesce("_exact", "_est").cast("bigint").alias("_approx")
-    )
+    return df.groupBy(group).agg(F.count_distinct(value).alias("_distinct"))
 
 
 def quantiles_by(df: DataFrame, group: str, value: str, names=("p50", "p90", "p99")) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from starmart.functions import exact_mean, parse_month_first_date, period_delta, rating_band, top_n_flag
 from starmart.operators.aggregates import row_count
 from starmart.operators.joins import bounded_broadcast
-from starmart.operators.ranking import add_global_rank, desc
-from starmart.operators.windows import with_group_count, with_group_total, with_previous
+from starmart.operators.ranking import add_global_rank, asc, desc
+from starmart.operators.windows import with_group_total, with_previous
 from starmart.plans.mart import dated_fact
 from starmart.plans.star import Star
 
@@ -253,9 +253,9 @@ def store_rank_history(star: Star) -> DataFrame:
     """Per store and month with sales: revenue, its rank among the stores selling that month, and the
     change from the store's rank in its previous month with sales (positive when it moved up).
 
-    The month's rank is a window partitioned by calendar month over rows already rolled up to one
-    per store and month, so a task sorts one month's stores, never sale rows, and a hot store or
-    month adds no rows to it. The previous rank is a second window per store over those same rows.
+    All store months are ranked together with the month as leading key, so that the stores of one
+    month are dealt over many tasks; a month's own ranks then count from its first. The previous rank
+    is a window per store, which holds at most one row per calendar month.
     """
     per_day = dated_fact(star).groupBy("store_key", "date_key").agg(
         row_count().alias("orders_count"), F.sum("sale_total_price").alias("total_revenue")
@@ -265,9 +265,10 @@ def store_rank_history(star: Star) -> DataFrame:
         .groupBy("store_key", "year", "month")
         .agg(F.sum("orders_count").alias("orders_count"), F.sum("total_revenue").cast("decimal(24,2)").alias("total_revenue"))
     )
-    in_month = Window.partitionBy("year", "month").orderBy(F.col("total_revenue").desc_nulls_last(), F.col("orders_count").desc())
-    rows = rows.withColumn("month_revenue_rank", F.rank().over(in_month).cast("int"))
-    rows = with_group_count(rows, ["year", "month"], "ranked_stores")
+    ranked = add_global_rank(rows, [asc("year"), asc("month"), desc("total_revenue"), desc("orders_count")], "_rank")
+    months = ranked.groupBy("year", "month").agg(F.min("_rank").alias("_first"), row_count().alias("ranked_stores"))
+    rows = ranked.join(bounded_broadcast(months), ["year", "month"])
+    rows = rows.withColumn("month_revenue_rank", (F.col("_rank") - F.col("_first") + 1).cast("int"))
     rows = with_previous(rows, ["store_key"], ["year", "month"], "month_revenue_rank", "previous_month_rank")
     names = star.dim_store.select("store_key", "store_name")
     return rows.join(names, "store_key").select(
