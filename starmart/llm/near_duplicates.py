@@ -11,7 +11,8 @@ Documents with equal sets form one class, and only classes are compared. Within
 classes are compared with one hub picked by hash, never with each other. Hubs differ from key to
 key, so a large group is joined through many hubs. Classes that share a key but are still apart are
 then compared exactly, by a prefix filter: ordered from the rarest shingle to the most frequent,
-similar sets must share one of their first few.
+similar sets must share one of their first few. Parity bits of each set bound from below how many
+shingles two sets do not share, which rules out most pairs just under the threshold unseen.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _WEIGHTS = _RANDOM.integers(1, 1 << 63, (CHUNKS, SYMBOLS), np.uint64) * np.uint6
 #: Cells of the table that tells, before texts are shuffled, which may be needed.
 _CELLS = 1 << 23
 _SALTS = _RANDOM.integers(1, 1 << 63, (CHUNKS, SYMBOLS), np.uint64)
+#: 64-bit numbers of parity bits that tell, before sets are compared, how much they differ at least.
+_PARITY = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,15 +144,26 @@ def _left_apart(members: DataFrame, labels: DataFrame, sets: DataFrame, percent:
     nodes = known.join(spread, "key", "left_semi").select("node", "label").distinct()
     shingles = sets.join(nodes, "node").select("node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counted = shingles.join(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("n", "shingle"))
+    own = Window.partitionBy("node")
+    shared = F.col("n") > 1
+    # Shingles that no other set has, and a bit for each other shingle, flipped when it occurs again.
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftrightunsigned(shingle, 8), 64) as int))")
+    parity = [F.bit_xor(F.when(shared & (F.pmod("shingle", F.lit(_PARITY)) == k), bit).otherwise(F.lit(0))).over(own).alias(f"parity_{k}") for k in range(_PARITY)]
+    alone = F.sum(F.when(shared, 0).otherwise(1)).over(own).alias("alone")
+    rank = F.row_number().over(own.orderBy("n", "shingle")).alias("rank")
     # The smaller set shares more of its shingles, so that fewer of its first ones need indexing.
     least, most = F.ceil(percent * F.col("size") / 100), F.ceil(2 * percent * F.col("size") / (100 + percent))
-    first = counted.withColumn("rank", rank).where((F.col("rank") <= F.col("size") - least + 1) & (F.col("n") > 1))
-    smaller = first.where(F.col("rank") <= F.col("size") - most + 1).select("shingle", "node", "label", "size")
-    larger = first.select("shingle", F.col("node").alias("hub"), F.col("label").alias("other"), F.col("size").alias("hub_size"))
-    ordered = F.struct("size", "node") < F.struct(F.col("hub_size").alias("size"), F.col("hub").alias("node"))
-    fits = (F.col("label") != F.col("other")) & ordered & (100 * F.col("size") >= percent * F.col("hub_size"))
-    return smaller.join(larger, "shingle").where(fits).select("node", "hub").distinct()
+    first = counted.select("*", rank, alone, *parity).where((F.col("rank") <= F.col("size") - least + 1) & shared).drop("n")
+    smaller = first.where(F.col("rank") <= F.col("size") - most + 1).alias("a")
+    larger = first.alias("b")
+    ordered = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
+    # Each shingle that only one of two sets has flips at most one bit, so this never exceeds their number.
+    flipped = [F.bit_count(F.col(f"a.parity_{k}").bitwiseXOR(F.col(f"b.parity_{k}"))) for k in range(_PARITY)]
+    apart = sum(flipped, F.col("a.alone") + F.col("b.alone"))
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
+    fits = (F.col("a.label") != F.col("b.label")) & ordered & (100 * F.col("a.size") >= percent * F.col("b.size")) & near
+    pairs = smaller.join(larger, (F.col("a.shingle") == F.col("b.shingle")) & fits)
+    return pairs.select("a.node", F.col("b.node").alias("hub")).distinct()
 
 
 def _needed_texts(texts: DataFrame, sampled: DataFrame) -> DataFrame:
