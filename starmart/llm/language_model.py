@@ -1,12 +1,15 @@
 """Log-probabilities of texts under a language model with causal self-attention.
 
-Words are counted over the whole training part of the corpus, by topic, a rough class of texts such
-as their language. A word with a fair share of all tokens has its own probability in each topic;
-every other word is spelled in subword ids, whose probabilities a causal self-attention layer
-gives from the ids before. A text's topic is not given but summed over. The layer is trained in numpy. To score a
-text its ids are cut into overlapping windows: the first half of a window is context, and each id
-in the second half is scored, once. Windows of many texts are computed together, masked so that
-no id sees later ones.
+Every word of a text is spelled in subword ids. The probability of each id comes from a causal
+self-attention layer over the ids before it, which shifts the odds that the id's neighbour counts
+give. Ids are leaves of a binary tree, so that a probability takes a dozen decisions and not a sum
+over all ids. Its first decision is whether a new word begins; it belongs to the word that ends
+there, so spelled words have probabilities that sum to one and are mixed with the words' shares.
+
+All counts and the layer's weights come from the whole training part of the corpus: in each round
+all partitions fit the weights to texts not used before, and the mean goes to the next round.
+To score a text its ids are cut into overlapping windows: the first half of a window is context,
+and each id in the second half is scored, once.
 """
 
 from __future__ import annotations
@@ -21,234 +24,258 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import PATTERN
-from starmart.llm.words import NOT_SPACE, blocks, hash_spans, split_words, text_buffer, word_places
+from starmart.llm.words import NOT_SPACE, blocks, hash_spans, text_buffer, word_places
 from starmart.session import checkpoint_root
 
-#: Least share of all tokens for a word of its own; so there are 1 / FREQUENT such words at most.
+#: Least share of all tokens for a word with a share of its own; so there are 1 / FREQUENT such words at most.
 FREQUENT = 3e-7
-#: Subword ids in use, scored ids of a window, width of the layer, and texts that train it at most.
-SUBWORDS, STEP, WIDTH, SAMPLE = 384, 16, 16, 3_000
-#: Classes of texts, and the bits of the word hashes that tell them apart.
-TOPICS, _TOPIC_BITS = 8, 15
-_BEGIN, _PAD = SUBWORDS, SUBWORDS + 1
+#: Subword ids in use, scored ids of a window, and width of the layer.
+SUBWORDS, STEP, WIDTH = 2048, 16, 16
+#: Sixteenths of the training texts up to which each round goes; early means are taken often, while weights differ most.
+ROUNDS = (1, 4, 16)
+#: Part of the spelled words in the mixture with the words' shares.
+SPELLED = 0.8
+_STOP, _BEGIN, _PAD = SUBWORDS, SUBWORDS + 1, SUBWORDS + 2
+_DEPTH = SUBWORDS.bit_length()
 _END = np.uint64(0)  # stands for the end of a text among the words' hashes
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
-def _grown(x: np.ndarray) -> np.ndarray:
-    """(1 + x / 8) ** 8, in place: grows much like exp(x) for what attention adds, at a fraction of the time."""
-    np.maximum(x, -7.0, out=x)
-    x *= np.float32(0.125)
-    x += np.float32(1)
-    for _ in range(3):
-        np.multiply(x, x, out=x)
-    return x
+class Speller:
+    """Splits texts into words and spells every word in subword ids."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        few = {token: rank for token, rank in ranks.items() if rank < SUBWORDS}
+        self.encode = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=few, special_tokens={}).encode_ordinary
+
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash of each word, where texts' words begin, subword ids, and where words' ids begin. Each text's last word is its end."""
+        data, bounds = text_buffer(texts)
+        begins, ends = word_places(data, bounds, NOT_SPACE)
+        words, first = hash_spans(data, begins, ends), np.searchsorted(begins, bounds)
+        _, one, kind = np.unique(words, return_index=True, return_inverse=True)
+        lowered = _LOWER[data].tobytes()
+        spelled = [self.encode(" " + lowered[a:b].decode()) for a, b in zip(begins[one].tolist(), ends[one].tolist(), strict=True)]
+        spelled.append([_STOP])
+        kind, words = np.insert(kind, first[1:], len(one)), np.insert(words, first[1:], _END)
+        size = np.array([len(s) for s in spelled])
+        source = (np.cumsum(size) - size)[kind]
+        at = np.concatenate([[0], np.cumsum(size[kind])])
+        ids = np.concatenate([np.array(s, np.int32) for s in spelled])[np.arange(at[-1]) + np.repeat(source - at[:-1], size[kind])]
+        return words, first + np.arange(len(first)), ids, at
+
+
+class Tree:
+    """Path of each id: numbers of the decisions, and 1 or -1 for the branch taken."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        new = np.zeros(SUBWORDS + 1, bool)
+        new[[rank for token, rank in ranks.items() if rank < SUBWORDS and token[:1] == b" "] + [_STOP]] = True
+        leaf = np.where(new, np.cumsum(new) - 1 + (1 << _DEPTH - 1), np.cumsum(~new) - 1)
+        levels = np.arange(_DEPTH)
+        self.leaf = leaf
+        self.nodes = (1 << levels) + (leaf[:, None] >> _DEPTH - levels)
+        self.signs = ((leaf[:, None] >> _DEPTH - 1 - levels & 1) * 2 - 1).astype(np.float32)
+
+    def odds(self, pairs: np.ndarray) -> np.ndarray:
+        """Log odds of each decision after each id, from the counts of neighbours (before, after)."""
+        alone = pairs.sum(axis=0) + 0.5
+        shares = np.zeros((len(pairs), 1 << _DEPTH), np.float32)
+        shares[:, self.leaf] = (pairs + 5 * alone / alone.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)
+        found = np.zeros_like(shares)
+        for level in reversed(range(_DEPTH)):
+            halves = shares.reshape(len(pairs), -1, 2)
+            found[:, 1 << level : 2 << level] = np.log(halves[:, :, 1] + 1e-12) - np.log(halves[:, :, 0] + 1e-12)
+            shares = halves.sum(axis=2)
+        return found
+
+
+def windows(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids seen in each window of texts that begin at bounds, and places of the ids wanted after those of its second half (-1: none)."""
+    n = np.diff(bounds)
+    parts = -(-n // STEP)
+    owner = np.repeat(np.arange(len(n)), parts)
+    start = ((np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * STEP)[:, None]
+    place = start + np.arange(-STEP, STEP) - 1  # the id before the one that is asked for
+    base = bounds[owner][:, None]
+    seen = np.where(place >= 0, ids[np.clip(base + place, 0, len(ids) - 1)], np.where(place == -1, _BEGIN, _PAD))
+    after = start + np.arange(STEP)
+    return seen, np.where(after < n[owner][:, None], base + after, -1)
 
 
 class Attention:
     """One layer of causal self-attention over subword ids, on top of the ids' neighbour counts."""
 
-    def __init__(self, texts: list[np.ndarray]) -> None:
+    def __init__(self, tree: Tree, odds: np.ndarray) -> None:
         draw = np.random.default_rng(5)
         normal = lambda *shape: (draw.standard_normal(shape) * WIDTH**-0.5).astype(np.float32)
-        self.ids, self.places = normal(SUBWORDS + 2, WIDTH), normal(2 * STEP, WIDTH) * 0.3
-        self.query, self.key, self.value = normal(WIDTH, WIDTH), normal(WIDTH, WIDTH), normal(WIDTH, WIDTH)
-        self.out = np.zeros((WIDTH, SUBWORDS), np.float32)
-        every = np.concatenate([np.zeros(0, np.int64), *texts])
-        before = np.concatenate([np.zeros(0, np.int64), *(np.concatenate([[_BEGIN], t[:-1]]) for t in texts if len(t))]).astype(np.int64)
-        alone = np.bincount(every, minlength=SUBWORDS) + 0.5
-        pairs = np.bincount(before * SUBWORDS + every, minlength=(SUBWORDS + 2) * SUBWORDS).reshape(-1, SUBWORDS)
-        self.pairs = np.log((pairs + 5 * alone / alone.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)).astype(np.float32)
-        self.shares = np.exp(self.pairs)
+        self.tree, self.odds = tree, odds
+        self.weights = [normal(SUBWORDS + 3, WIDTH), normal(2 * STEP, WIDTH) * np.float32(0.3), *(normal(WIDTH, WIDTH) for _ in range(3)), np.zeros((1 << _DEPTH, WIDTH), np.float32)]
         # The second half of a window asks; it sees the first half and itself, up to the id asked for.
         self.hidden = np.where(np.arange(2 * STEP) > np.arange(STEP)[:, None] + STEP, -1e9, 0).astype(np.float32)
 
     def forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-        """What attention adds to the weight of all ids after each id in the second half of the windows, and what led there."""
-        x = self.ids[seen] + self.places
-        q, k, v = x[:, STEP:] @ self.query, x @ self.key, x @ self.value
+        """What attention finds for each id in the second half of the windows, and what led there."""
+        ids, places, query, key, value, _ = self.weights
+        x = ids[seen] + places
+        flat = x.reshape(-1, WIDTH)
+        q, k, v = (x[:, STEP:].reshape(-1, WIDTH) @ query).reshape(-1, STEP, WIDTH), (flat @ key).reshape(x.shape), (flat @ value).reshape(x.shape)
         score = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
         score += self.hidden
         score += np.where(seen == _PAD, np.float32(-1e9), np.float32(0))[:, None, :]
         weight = np.exp(score - score.max(axis=2, keepdims=True))
         weight /= weight.sum(axis=2, keepdims=True)
-        mixed = weight @ v
-        return (mixed.reshape(-1, WIDTH) @ self.out).reshape(len(seen), STEP, SUBWORDS), mixed, weight, v, k, q, x
-
-    def train(self, texts: list[np.ndarray], steps: int = 600, size: int = 96) -> Attention:
-        """Fits all but the neighbour counts with Adam on windows drawn from texts."""
-        seen, wanted, _ = windows(texts)
-        draw = np.random.default_rng(6)
-        parts = [self.ids, self.places, self.query, self.key, self.value, self.out]
-        moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
-        for step in range(1, steps + 1 if len(seen) else 1):
-            some = draw.integers(0, len(seen), size)
-            ids, target = seen[some], wanted[some]
-            logits, mixed, weight, v, k, q, x = self.forward(ids)
-            slope = 1 / (1 + np.maximum(logits, -7.0) / 8)
-            d = _grown(logits) * self.shares[ids[:, STEP:]]
-            d /= d.sum(axis=2, keepdims=True)
-            d[np.arange(size)[:, None], np.arange(STEP), np.maximum(target, 0)] -= 1
-            d *= slope * (target >= 0)[:, :, None] / np.float32(max(1, (target >= 0).sum()))
-            d_mixed = d @ self.out.T
+        return weight @ v, weight, v, k, q, x
+
+    def decide(self, mixed: np.ndarray, before: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log odds of the branches taken to each wanted id, numbers of the decisions, and their weights."""
+        nodes = self.tree.nodes[wanted]
+        out = self.weights[-1][nodes]
+        odds = (out @ mixed[:, :, None])[:, :, 0]
+        odds += self.odds.ravel()[nodes + (before.astype(np.int64) << _DEPTH)[:, None]]
+        odds *= self.tree.signs[wanted]
+        return odds, nodes, out
+
+    def train(self, ids: np.ndarray, bounds: np.ndarray, moments: list[tuple[np.ndarray, np.ndarray]], step: int, rate: float, size: int = 256) -> int:
+        """Fits the weights with Adam to each id of the texts, once; returns the number of steps up to now."""
+        seen, place = windows(ids, bounds)
+        order = np.random.default_rng(step).permutation(len(seen))
+        for i in range(0, len(seen), size):
+            step += 1
+            now, asked = seen[order[i : i + size]], place[order[i : i + size]]
+            mixed, weight, v, k, q, x = self.forward(now)
+            inside = asked >= 0
+            wanted = ids[asked[inside]]
+            odds, nodes, out = self.decide(mixed[inside], now[:, STEP:][inside], wanted)
+            d = -self.tree.signs[wanted] / (1 + np.exp(np.minimum(odds, 80))) / np.float32(len(wanted))
+            d_mixed = np.zeros_like(mixed)
+            d_mixed[inside] = (d[:, None, :] @ out)[:, 0]
+            d_out = _gathered(nodes, d[:, :, None] * mixed[inside][:, None, :], 1 << _DEPTH)
             d_weight = d_mixed @ v.transpose(0, 2, 1)
             d_score = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
             d_v, d_k, d_q = weight.transpose(0, 2, 1) @ d_mixed, d_score.transpose(0, 2, 1) @ q, d_score @ k
-            d_x = d_v @ self.value.T + d_k @ self.key.T
-            d_x[:, STEP:] += d_q @ self.query.T
-            d_ids = np.zeros_like(self.ids)
-            np.add.at(d_ids, ids, d_x)
-            flat = lambda a: a.reshape(-1, a.shape[-1])
-            slopes = [d_ids, d_x.sum(axis=0), flat(x[:, STEP:]).T @ flat(d_q), flat(x).T @ flat(d_k), flat(x).T @ flat(d_v), flat(mixed).T @ flat(d)]
-            rate = 0.01 * min(1.0, 2 - 2 * step / (steps + 1))
-            for part, slope, (mean, square) in zip(parts, slopes, moments, strict=True):
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope**2 - square)
-                part -= (rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-        return self
-
-    def log10(self, texts: list[np.ndarray], size: int = 64) -> np.ndarray:
-        """Log10 probability of the ids of each text."""
-        seen, wanted, owner = windows(texts)
-        total = np.zeros(len(texts))
+            _, _, query, key, value, _ = self.weights
+            d_x = d_v @ value.T + d_k @ key.T
+            d_x[:, STEP:] += d_q @ query.T
+            flat = lambda a: a.reshape(-1, WIDTH)
+            slopes = [_gathered(now, d_x, SUBWORDS + 3), d_x.sum(axis=0), flat(x[:, STEP:]).T @ flat(d_q), flat(x).T @ flat(d_k), flat(x).T @ flat(d_v), d_out]
+            for part, slope, (mean, square) in zip(self.weights, slopes, moments, strict=True):
+                mean += np.float32(0.1) * (slope - mean)
+                square += np.float32(0.01) * (slope * slope - square)
+                part -= np.float32(rate / (1 - 0.9**step)) * mean / (np.sqrt(square * np.float32(1 / (1 - 0.99**step))) + np.float32(1e-8))
+        return step
+
+    def logs(self, ids: np.ndarray, bounds: np.ndarray, size: int = 256) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability that a word begins or goes on at each id, as it does, and of the id given that."""
+        seen, place = windows(ids, bounds)
+        turn, rest = np.empty(len(ids), np.float32), np.empty(len(ids), np.float32)
+        done = 0
         for i in range(0, len(seen), size):
-            ids, target = seen[i : i + size], wanted[i : i + size]
-            weight = _grown(self.forward(ids)[0])
-            weight *= self.shares[ids[:, STEP:]]
-            chosen = np.take_along_axis(weight, np.maximum(target, 0)[:, :, None], axis=2)[:, :, 0]
-            found = np.where(target >= 0, np.log(np.maximum(chosen, 1e-30) / weight.sum(axis=2)), 0).sum(axis=1)
-            total += np.bincount(owner[i : i + size], found, len(texts))
-        return total / np.log(10)
-
-
-def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids seen in each window, ids wanted after those of its second half (-1: none), and its text."""
-    n = np.array([len(t) for t in texts], np.int64)
-    parts = -(-n // STEP)
-    owner = np.repeat(np.arange(len(texts)), parts)
-    start = (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * STEP
-    flat = np.concatenate([np.zeros(0, np.int64), *texts, np.full(1, -1)]).astype(np.int64)
-    base = (np.cumsum(n) - n)[owner][:, None]
-    place = start[:, None] + np.arange(-STEP, STEP) - 1  # the id before the one that is asked for
-    seen = np.where(place >= 0, flat[np.clip(base + place, 0, len(flat) - 1)], np.where(place == -1, _BEGIN, _PAD))
-    after = start[:, None] + np.arange(STEP)
-    inside = after < n[owner][:, None]
-    seen[:, STEP:][~inside] = _PAD
-    seen[:, STEP] = np.where(seen[:, STEP] == _PAD, _BEGIN, seen[:, STEP])
-    return seen, np.where(inside, flat[np.minimum(base + after, len(flat) - 1)], -1), owner
+            now, asked = seen[i : i + size], place[i : i + size]
+            inside = asked >= 0
+            odds = self.decide(self.forward(now)[0][inside], now[:, STEP:][inside], ids[asked[inside]])[0]
+            found = -np.log1p(np.exp(np.minimum(-odds, 80)))
+            turn[done : done + len(found)], rest[done : done + len(found)] = found[:, 0], found[:, 1:].sum(axis=1)
+            done += len(found)
+        return turn, rest
+
+
+def _gathered(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the values (vectors of the layer's width) of each of n rows."""
+    places = (rows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+    return np.bincount(places, values.ravel(), n * WIDTH).reshape(n, WIDTH).astype(np.float32)
+
+
+def word_logs(model: Attention, ids: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Log probability of each word as it is spelled, after all that stands before it."""
+    turn, rest = model.logs(ids, at[first])
+    # A word ends where the next begins; nothing follows a text's end, and its first word always begins.
+    ends = np.append(turn[at[1:-1]], np.float32(0))
+    ends[first[1:] - 1] = 0
+    turn[at[:-1]] = 0
+    return np.add.reduceat(turn + rest, at[:-1]) + ends
+
+
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Words and summed counts of several such lists."""
+    words, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+    order = np.argsort(words)
+    words, counts = words[order], counts[order]
+    new = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
+    return words[new], np.add.reduceat(counts, new)
 
 
-class Speller:
-    """Splits texts into frequent words and the subword ids of all others."""
+def count_training(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """pair, word and n: how often each word (its hash) and, where pair is true, each two neighbouring ids occur in all texts.
 
-    def __init__(self, ranks: dict[bytes, int], words: np.ndarray) -> None:
-        few = {token: rank for token, rank in ranks.items() if rank < SUBWORDS}
-        self.encode = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=few, special_tokens={}).encode_ordinary
-        self.words = words
+    A pair's word is the first id times SUBWORDS + 1, plus the second.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(ranks)
 
-    def split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Hash of each word and its place among the frequent (beyond the last: none), where texts' words begin, and subword ids."""
-        data, bounds = text_buffer(texts)
-        begins, ends = word_places(data, bounds, NOT_SPACE)
-        words = hash_spans(data, begins, ends)
-        first = np.searchsorted(begins, bounds)
-        at = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
-        places = np.where(self.words[at] == words, at, len(self.words)) if len(self.words) else np.zeros(len(words), np.int64)
-        rare = np.flatnonzero(places == len(self.words))
-        size = ends[rare] - begins[rare] + 1
-        stop = np.cumsum(size)
-        source = np.arange(size.sum()) - np.repeat(stop - size, size) + np.repeat(begins[rare], size) - 1
-        spelled = _LOWER[data[np.maximum(source, 0)]] if len(rare) else np.zeros(0, np.uint8)
-        spelled[stop - size] = 32
-        cuts = np.concatenate([[0], stop])[np.searchsorted(rare, first)]
-        ids = [np.array(self.encode(spelled[a:b].tobytes().decode()) if b > a else [], np.int64) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return words, places, first, ids
-
-
-class Topics:
-    """A mixture of word distributions, fitted to texts by expectation maximisation."""
-
-    def __init__(self, texts: pa.Array, rounds: int = 25) -> None:
-        words, owner = self._words(texts)
-        each = np.random.default_rng(7).dirichlet(np.ones(TOPICS), len(texts))
-        for _ in range(rounds if len(texts) else 1):
-            counts = np.stack([np.bincount(words, each[owner, k], 1 << _TOPIC_BITS) for k in range(TOPICS)], axis=1)
-            self.logs = np.log((counts + 0.01) / (counts + 0.01).sum(axis=0)).astype(np.float32)
-            each = self._fit(words, owner, len(texts))
-
-    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first = split_words(texts, NOT_SPACE)
-        return (words >> np.uint64(64 - _TOPIC_BITS)).astype(np.int64), np.repeat(np.arange(len(texts)), np.diff(first))
-
-    def _fit(self, words: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-        fit = np.stack([np.bincount(owner, self.logs[words, k], n) for k in range(TOPICS)], axis=1)
-        fit = np.exp(fit - fit.max(axis=1, keepdims=True))
-        return fit / fit.sum(axis=1, keepdims=True)
-
-    def of(self, texts: pa.Array) -> np.ndarray:
-        """The likeliest topic of each text."""
-        return self._fit(*self._words(texts), len(texts)).argmax(axis=1)
-
-
-def _merged(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, topics and summed counts of several such lists."""
-    words, topics, counts = (np.concatenate(x) for x in zip(*held, strict=True))
-    order = np.lexsort((topics, words))
-    words, topics, counts = words[order], topics[order], counts[order]
-    new = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (topics[1:] != topics[:-1])]))
-    return words[new], topics[new], np.add.reduceat(counts, new)
-
-
-def _count(sent: Broadcast):
-    """Counts by topic of the words in a task's texts, given out whenever many have gathered."""
-
-    def batch(words: np.ndarray, topics: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(topics), pa.array(counts)], ["word", "topic", "n"])
+    def batch(pair: bool, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), pair)), pa.array(words.view(np.int64)), pa.array(counts)], ["pair", "word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        speller = Speller(sent.value)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        pairs = np.zeros((SUBWORDS + 3) * (SUBWORDS + 1), np.int64)
         for block in blocks(batches):
-            texts = block.column("text")
-            topic_of = sent.value.of(texts)
-            words, first = split_words(texts, NOT_SPACE)
-            topics = np.repeat(topic_of, np.diff(first))
-            for k in np.unique(topic_of):
-                own, counts = np.unique(words[topics == k], return_counts=True)
-                held.append((np.append(own, _END), np.full(len(own) + 1, k), np.append(counts, (topic_of == k).sum())))
-            if sum(len(w) for w, _, _ in held) > 2_000_000:
+            words, first, ids, at = speller.split(block.column("text"))
+            held.append(np.unique(words, return_counts=True))
+            before = np.concatenate([[_BEGIN], ids[:-1]])
+            before[at[first[:-1]]] = _BEGIN
+            found, counts = np.unique(before * (SUBWORDS + 1) + ids, return_counts=True)
+            pairs[found] += counts
+            if sum(len(w) for w, _ in held) > 2_000_000:
                 held = [_merged(held)]
                 if len(held[0][0]) > 1_000_000:
-                    yield batch(*held.pop())
+                    yield batch(False, *held.pop())
         if held:
-            yield batch(*_merged(held))
-
-    return run
-
-
-def _shares(tally: DataFrame, counts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and counts of the frequent words, their log10 share of each topic, and each topic's weight.
-
-    The last row of shares stands for all other words. At most 1 / FREQUENT words are collected.
-    """
-    frequent = counts.where(F.col("n") >= max(2.0, FREQUENT * total)).withColumnRenamed("n", "total")
-    found = tally.join(frequent, "word").groupBy("word", "total").pivot("topic", list(range(TOPICS))).agg(F.sum("n")).na.fill(0).toArrow()
-    words, n = found.column("word").to_numpy().view(np.uint64), found.column("total").to_numpy()
-    by_topic = np.column_stack([found.column(str(k)).to_numpy() for k in range(TOPICS)]).reshape(-1, TOPICS).astype(float)
-    sizes = np.zeros(TOPICS)
-    for topic, size in tally.groupBy("topic").agg(F.sum("n")).collect():
-        sizes[topic] = size
-    by_topic = np.vstack([by_topic, sizes - by_topic.sum(axis=0) + 1])
-    every = by_topic.sum(axis=1, keepdims=True) / max(by_topic.sum(), 1)
-    shares = 0.99 * by_topic / np.maximum(by_topic.sum(axis=0), 1) + 0.01 * every
-    order = np.argsort(words)
-    return words[order], n[order], np.log10(np.vstack([shares[:-1][order], shares[-1:]])).astype(np.float32), np.log10((sizes + 1) / (sizes + 1).sum())
+            yield batch(False, *_merged(held))
+        found = np.flatnonzero(pairs)
+        yield batch(True, found, pairs[found])
+
+    return texts.select("text").mapInArrow(run, "pair boolean, word bigint, n bigint").groupBy("pair", "word").agg(F.sum("n").alias("n"))
+
+
+def fit(texts: DataFrame, ranks: dict[bytes, int], pairs: np.ndarray) -> tuple[Attention, int]:
+    """The layer fitted to all texts (doc_id, text), each taken once, and the number of ids it was fitted to."""
+    context = texts.sparkSession.sparkContext
+    model, fitted, done = Attention(Tree(ranks), Tree(ranks).odds(pairs)), 0, 0
+    sent = context.broadcast((ranks, model))
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS[-1]))
+
+    def trained(weights: Broadcast, rate: float):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ranks, model = sent.value
+            speller, step, n = Speller(ranks), 0, 0
+            model.weights = [part.copy() for part in weights.value]
+            moments = [(np.zeros_like(part), np.zeros_like(part)) for part in model.weights]
+            for block in blocks(batches, limit=1 << 20):
+                _, first, ids, at = speller.split(block.column("text"))
+                step, n = model.train(ids, at[first], moments, step, rate), n + len(ids)
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([np.concatenate([part.ravel() for part in model.weights]).tobytes()])], ["n", "weights"])
+
+        return run
+
+    for upto in ROUNDS:
+        part = texts.where((share >= done) & (share < upto)).select("text").coalesce(context.defaultParallelism)
+        rate = 0.005 * (1 - 0.8 * done / ROUNDS[-1])
+        found = part.mapInArrow(trained(context.broadcast(model.weights), rate), "n bigint, weights binary").collect()
+        if found:
+            mean = np.average([np.frombuffer(row.weights, np.float32) for row in found], axis=0, weights=[row.n for row in found]).astype(np.float32)
+            cuts = np.cumsum([part.size for part in model.weights])[:-1]
+            model.weights = [new.reshape(old.shape) for new, old in zip(np.split(mean, cuts), model.weights, strict=True)]
+        fitted, done = fitted + sum(row.n for row in found), upto
+    return model, fitted
 
 
 def score_texts(documents: DataFrame, training: Column, ranks: dict[bytes, int]) -> DataFrame:
     """One row per document: doc_id, training, n_tokens, n_known, train_tokens, base_score, score.
 
     documents has doc_id and text; training, an expression over them, tells which rows the model
-    learns from. ranks is a byte-level BPE table, of which the first 384 are the subwords. Tokens
+    learns from. ranks is a byte-level BPE table, of which the first SUBWORDS are in use. Tokens
     are the words split at white space, A-Z lowered, and the end of the text. n_known counts those that
     occur in training, train_tokens all training tokens. base_score sums the log10 shares of the
     tokens' counts, smoothed by 0.1; score is the model's log10 probability. A null text is empty
@@ -257,39 +284,37 @@ def score_texts(documents: DataFrame, training: Column, ranks: dict[bytes, int])
     spark = documents.sparkSession
     checkpoint_root(spark)
     rows = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    share = max(1, rows.where("training").count() // SAMPLE)
-    sample = rows.where("training").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0).select("text").limit(SAMPLE).toArrow()
-    texts = pa.concat_arrays(sample.column("text").chunks) if len(sample) else pa.array([], pa.string())
-    tally = rows.where("training").select("text").mapInArrow(_count(spark.sparkContext.broadcast(Topics(texts))), "word bigint, topic bigint, n bigint")
-    tally = tally.groupBy("word", "topic").agg(F.sum("n").alias("n")).checkpoint()
-    counts = tally.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    learned = rows.where("training")
+    tally = count_training(learned, ranks).checkpoint()
+    counts = tally.where("not pair").select("word", "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    words, n, shares, weights = _shares(tally, counts, total)
-    ends = int(n[words == _END].sum())
-    spelled = Speller(ranks, words).split(texts)[3]
-    sent = spark.sparkContext.broadcast((ranks, words, n, shares, weights, Attention(spelled).train(spelled)))
+    found = tally.where("pair").select("word", "n").toArrow()
+    pairs = np.zeros((SUBWORDS + 3) * (SUBWORDS + 1), np.float32)
+    pairs[found.column("word").to_numpy()] = found.column("n").to_numpy()
+    model, _ = fit(learned, ranks, pairs.reshape(SUBWORDS + 3, SUBWORDS + 1))
+    frequent = counts.where(F.col("n") >= max(2.0, FREQUENT * total)).toArrow()
+    hashes, n = frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
+    order = np.argsort(hashes)
+    sent = spark.sparkContext.broadcast((ranks, np.append(hashes[order], ~_END), np.append(n[order], 0), model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, frequent, n, shares, weights, model = sent.value
-        speller = Speller(ranks, frequent)
-        end = shares[np.searchsorted(frequent, _END)] if ends else shares[-1]
+        ranks, frequent, n, model = sent.value
+        speller, every = Speller(ranks), max(1, n.sum())
         row = TaskContext.get().partitionId() << 33
         for block in blocks(batches, limit=1 << 20):
-            words, places, first, ids = speller.split(block.column("text"))
-            counts = np.append(n, 0)[places]
-            text_of = np.repeat(np.arange(len(block)), np.diff(first))
+            words, first, ids, at = speller.split(block.column("text"))
+            place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+            counts = np.where(frequent[place] == words, n[place], 0)
             known = counts > 0
-            sums = lambda values, of: np.bincount(of, values, len(block))
-            base = sums(np.log10(counts[known] + 0.1), text_of[known]) + np.log10(ends + 0.1)
-            by_topic = np.column_stack([sums(shares[places, k], text_of) for k in range(TOPICS)]) + end + weights
-            likeliest = by_topic.max(axis=1)
-            score = likeliest + np.log10((10 ** (by_topic - likeliest[:, None])).sum(axis=1)) + model.log10(ids)
+            with np.errstate(divide="ignore"):
+                share = np.log((1 - SPELLED) * counts / every)
+            score = np.logaddexp(np.log(SPELLED) + word_logs(model, ids, at, first), share) / np.log(10)
+            sums = lambda values: np.add.reduceat(values, first[:-1])
             cold = np.flatnonzero(~known)
             others = pa.ListArray.from_arrays(np.searchsorted(cold, first).astype(np.int32), pa.array(words[cold].view(np.int64)))
-            found = sums(known.astype(float), text_of).astype(np.int64) + (1 if ends else 0)
-            columns = [pa.array(row + np.arange(len(block))), block.column("doc_id"), block.column("training"), pa.array(np.diff(first) + 1)]
+            columns = [pa.array(row + np.arange(len(block))), block.column("doc_id"), block.column("training"), pa.array(np.diff(first))]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(found), pa.array(base), pa.array(score), others],
+                [*columns, pa.array(sums(known.astype(np.int64))), pa.array(sums(np.where(known, np.log10(counts + 0.1), 0))), pa.array(sums(score)), others],
                 ["row", "doc_id", "training", "n_tokens", "n_frequent", "base", "score", "others"],
             )
             row += len(block)

@@ -176,6 +176,14 @@ def test_language_model_beats_chance_and_counts_known_words(documents):
     assert {(r.doc_id, r.n_known) for r in got} == known
 
 
+def test_language_model_tells_frequent_words_in_order_from_shuffled_ones(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    line = "one two three four five six seven eight nine ten".split()
+    rows = [(i, " ".join(line * 3)) for i in range(200)] + [(-1, " ".join(line * 3)), (-2, " ".join(random.sample(line * 3, 30)))]
+    score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") >= 0, ranks).collect()}
+    assert score[-1] > score[-2] + 10
+
+
 def test_url_rules_and_model(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/")]
     urls = [(i, f"http://{'good' if i % 2 else 'bad'}{i}.example.org/{'en' if i % 2 else 'es'}/{i}?x") for i in range(60)]
