@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from starmart.llm import byte_bpe, token_counts
 from starmart.llm.decontamination import clean_documents, contaminated_documents
 from starmart.llm.fingerprints import fingerprint_documents, similar_pairs
-from starmart.llm.language_model import score_texts
+from starmart.llm.language_model import count_training, fit, score_texts
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.line_dedup import patience_blocks, remove_repeated_passages
 from starmart.llm.near_duplicates import near_duplicate_groups, one_of_each_group
@@ -184,6 +185,14 @@ def test_language_model_tells_frequent_words_in_order_from_shuffled_ones(spark):
     assert score[-1] > score[-2] + 10
 
 
+def test_language_model_learns_from_every_training_text(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = spark.range(7_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    counts = {r.pair: r.n for r in count_training(texts, ranks).groupBy("pair").agg(F.sum("n").alias("n")).collect()}
+    assert counts == {False: 21_000, True: 21_000}
+    assert fit(texts, ranks, np.ones((2051, 2049), np.float32))[1] == 21_000
+
+
 def test_url_rules_and_model(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/")]
     urls = [(i, f"http://{'good' if i % 2 else 'bad'}{i}.example.org/{'en' if i % 2 else 'es'}/{i}?x") for i in range(60)]
