@@ -1,9 +1,9 @@
 """Passages that repeat across documents, removed line by line through pairwise alignment.
 
-Every line that stands in several documents points to the first document that holds it. Frequent
-lines by themselves say little, so only runs of shared lines long enough to be a passage, which
-are rare, lead to a pair: the later document and the first holder of each line of the run. The
-pairs follow the number of repeated lines and not the square of a line's frequency.
+Frequent lines by themselves say little, so documents are compared by runs: from each line on, and
+up to each line, the fewest lines that have enough words for a passage. Every line of a passage
+is in such a run. Each run leads to one pair: the later document and the first one that holds the
+whole run. The pairs follow the number of repeated lines and not the square of a line's frequency.
 
 The two documents of a pair are aligned as in patience diff: lines that both have once, in their
 longest common order, anchor the alignment, which grows from each anchor over equal neighbours.
@@ -21,8 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.words import hash_runs
 from starmart.session import checkpoint_root
 
+_ROW = "row struct<missing: boolean, doc_id: bigint, text_key: bigint>"
+
 
 def patience_blocks(left: list[int], right: list[int]) -> list[tuple[int, int, int]]:
     """Start in left, start in right and length of each aligned block of two lists of line hashes."""
@@ -57,6 +60,32 @@ def patience_blocks(left: list[int], right: list[int]) -> list[tuple[int, int, i
     return blocks
 
 
+def shortest_runs(numbers: np.ndarray, hashes: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and hash of the shortest runs of consecutive lines with min_words, from each line on and up to each line."""
+    n, total = len(numbers), np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    at = np.arange(n)
+    begins = np.concatenate([at, np.searchsorted(total, total[1:] - min_words, "right") - 1])
+    ends = np.concatenate([np.searchsorted(total, total[:-1] + min_words), at + 1])
+    inside = (begins >= 0) & (ends <= n)
+    begins, ends = begins[inside], ends[inside]
+    whole = numbers[ends - 1] - numbers[begins] == ends - 1 - begins
+    begins, ends = np.unique(np.stack([begins[whole], ends[whole]]), axis=1)
+    return begins, ends, hash_runs(hashes, begins, ends)
+
+
+def _runs(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for lines in batch.column("lines"):
+                numbers, hashes, words = (lines.values.field(i).to_numpy() for i in range(3))
+                found.append(np.unique(shortest_runs(numbers, hashes, words, min_words)[2]))
+            rows = np.repeat(np.arange(batch.num_rows), [len(keys) for keys in found[1:]])
+            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows)), pa.array(np.concatenate(found).view(np.int64))], ["row", "run"])
+
+    return run
+
+
 def _align(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,11 +96,13 @@ def _align(min_words: int):
                 first = batch.column("first_lines")[k].values
                 # Lines that only one document has part the blocks, as gaps between line numbers.
                 left, right = _with_gaps(numbers, hashes, -1), _with_gaps(first.field(0).to_numpy(), first.field(1).to_numpy(), -2)
+                aligned = np.zeros(len(lines), bool)
                 for i, _, n in patience_blocks(left[0], right[0]):
                     places = [p for p in left[1][i : i + n] if p >= 0]
                     if words[places].sum() >= min_words:
-                        gone += lines[places].tolist()
-                        rows += [k] * len(places)
+                        aligned[places] = True
+                gone += lines[aligned].tolist()
+                rows += [k] * int(aligned.sum())
             yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows, pa.int64())), pa.array(gone, pa.int32())], ["row", "place"])
 
     return run
@@ -111,16 +142,18 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     )
     every = documents.select(name.alias("row"), F.explode(entry).alias("entry")).select("row", "entry.*").distinct()
     shared = every.groupBy("hash").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first != last")
-    found = every.join(shared.select("hash", "first"), "hash")
+    found = every.join(shared.select("hash"), "hash")
     run = F.col("line") - F.row_number().over(Window.partitionBy("row").orderBy("line"))
     long_runs = F.sum("words").over(Window.partitionBy("row", "run")) >= min_words
     passages = found.withColumn("run", run).withColumn("long", long_runs).where("long").drop("run", "long").checkpoint()
 
-    pairs = passages.where("row != first").select("row", "first").distinct()
     texts = passages.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("line", "hash", "words", "place"))).alias("lines"))
+    runs = texts.mapInArrow(_runs(min_words), f"{_ROW}, run bigint")
+    holders = runs.groupBy("run").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first != last").select("run", "first")
+    pairs = runs.join(holders, "run").where("row != first").select("row", "first").distinct()
     firsts = texts.select(F.col("row").alias("first"), F.col("lines").alias("first_lines"))
     aligned = pairs.join(texts, "row").join(firsts, "first").select("row", "lines", "first_lines")
-    gone = aligned.mapInArrow(_align(min_words), "row struct<missing: boolean, doc_id: bigint, text_key: bigint>, place int")
+    gone = aligned.mapInArrow(_align(min_words), f"{_ROW}, place int")
     cut = gone.groupBy("row").agg(F.collect_set("place").alias("gone"))
 
     joined = documents.alias("cut").join(cut.toDF("_row", "_gone"), name == F.col("_row"), "left")

@@ -89,6 +89,14 @@ def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
+def hash_runs(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of 64-bit values; runs may overlap, and equal ones have equal hashes wherever they stand."""
+    up, down = _POWERS.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mix(values.astype(np.uint64)) * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * down[begins])
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the n + 1 indices where each text's words begin."""
     data, bounds = text_buffer(texts)

@@ -157,6 +157,13 @@ def test_repeated_passages_go_from_the_later_document(spark):
     assert patience_blocks([1, 2, 3, 9, 4], [7, 1, 2, 3, 4]) == [(0, 1, 3), (4, 4, 1)]
 
 
+def test_passage_of_lines_that_earlier_documents_have_singly(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(15)) for x in "abcd")
+    rows = [(1, f"{a}\n{b}"), (2, f"{c}\n{d}"), (3, f"{a}\n{b}\n{c}\n{d}"), (4, f"own\n{a}\n{b}\n{c}\n{d}")]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), 50).collect()}
+    assert got == {**dict(rows[:3]), 4: "own"}
+
+
 def test_quality_tells_held_out_insults_from_prose(spark):
     # Insults are made up to stand for toxic text, repeated marks for junk.
     kinds = [lambda: prose(40), lambda: [*prose(30), "idiot", "scum"], lambda: [w + "!!" for w in prose(40)]]
