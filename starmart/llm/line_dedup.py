@@ -7,6 +7,7 @@ whole run. The pairs follow the number of repeated lines and not the square of a
 
 The two documents of a pair are aligned as in patience diff: lines that both have once, in their
 longest common order, anchor the alignment, which grows from each anchor over equal neighbours.
+What is left is aligned by common runs in any order, so moved and repeated passages are found too.
 Aligned blocks of enough words are deleted from the later document; the first copy stays.
 """
 
@@ -101,6 +102,11 @@ def _align(min_words: int):
                     places = [p for p in left[1][i : i + n] if p >= 0]
                     if words[places].sum() >= min_words:
                         aligned[places] = True
+                if not aligned.all():
+                    begins, ends, runs = shortest_runs(numbers, hashes, words, min_words)
+                    common = np.isin(runs, shortest_runs(*(first.field(i).to_numpy() for i in range(3)), min_words)[2])
+                    for i, j in zip(begins[common].tolist(), ends[common].tolist(), strict=True):
+                        aligned[i:j] = True
                 gone += lines[aligned].tolist()
                 rows += [k] * int(aligned.sum())
             yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows, pa.int64())), pa.array(gone, pa.int32())], ["row", "place"])

@@ -164,6 +164,13 @@ def test_passage_of_lines_that_earlier_documents_have_singly(spark):
     assert got == {**dict(rows[:3]), 4: "own"}
 
 
+def test_moved_and_doubled_passages_go(spark):
+    p, q = ("\n".join(" ".join(f"{x}{k}w{i}" for i in range(20)) for k in range(3)) for x in "pq")
+    rows = [(1, f"{p}\nonce\n{q}"), (2, f"{q}\nown\n{p}"), (3, f"{p}\nmine\n{p}\n{q}\nonce")]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), 50).collect()}
+    assert got == {1: rows[0][1], 2: "own", 3: "mine\nonce"}
+
+
 def test_quality_tells_held_out_insults_from_prose(spark):
     # Insults are made up to stand for toxic text, repeated marks for junk.
     kinds = [lambda: prose(40), lambda: [*prose(30), "idiot", "scum"], lambda: [w + "!!" for w in prose(40)]]
