@@ -1,9 +1,9 @@
 """SpotSigs document fingerprints: chains of content words that follow common words.
 
 Common words of running text (articles, prepositions, conjunctions) are anchors. The content words
-after an anchor, up to the next one and at most CHAIN, form a signature; a fingerprint is the set of a
-text's signatures as 32-bit hashes. Navigation, tables and other text without running prose
-leave few signatures. Two fingerprints are compared by their Jaccard similarity, which their sizes
+after an anchor, up to the next one, are cut into chains of CHAIN words, the last of which may be
+shorter. Each chain is a signature, so all content words count, also in tables, code and languages
+without anchors; a fingerprint is the set of a text's signatures as 32-bit hashes. Two fingerprints are compared by their Jaccard similarity, which their sizes
 bound, so only sets of like size need comparing. Everything is built from DataFrame functions.
 """
 
@@ -22,7 +22,8 @@ ANCHORS = (
     "der die das und den von zu mit ist ein eine nicht auf "
     "el los las de del y se por con para"
 ).split()
-_ANCHOR_RUN = f" (?:(?:{'|'.join(ANCHORS)}) )+"
+#: Possessive, so that the matcher needs no stack for a long run.
+_ANCHOR_RUN = f" (?:(?:{'|'.join(ANCHORS)}) )++"
 #: Documents to a range of ids, and the most ranges, when documents are put in order.
 RANGE_ROWS, RANGES = 2_000, 10_000
 
@@ -33,8 +34,8 @@ def signatures(text: Column) -> Column:
     The begin of a text counts as an anchor, so that every text with a content word has some.
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    chains = F.transform(F.split(words, _ANCHOR_RUN), lambda part: F.substring_index(F.trim(part), " ", CHAIN))
-    return F.array_sort(F.array_distinct(F.transform(F.filter(chains, lambda chain: chain != ""), lambda chain: F.hash(chain))))
+    chains = F.regexp_extract_all(F.regexp_replace(words, _ANCHOR_RUN, "\n"), F.lit(rf"[^ \n]+(?: [^ \n]+){{0,{CHAIN - 1}}}"), F.lit(0))
+    return F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
 
 
 def likeness(left: Column, right: Column) -> Column:

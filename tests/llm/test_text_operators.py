@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm import byte_bpe, token_counts
 from starmart.llm.decontamination import clean_documents, contaminated_documents
-from starmart.llm.fingerprints import fingerprint_documents, similar_pairs
+from starmart.llm.fingerprints import fingerprint_documents, signatures, similar_pairs
 from starmart.llm.language_model import count_training, fit, score_texts
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.line_dedup import patience_blocks, remove_repeated_passages
@@ -230,6 +230,13 @@ def test_fingerprints_and_pairs(documents):
     assert {frozenset((r.left, r.right)) for r in similar_pairs(rows, 0.5).collect()} == want
 
 
+def test_fingerprints_hold_all_words_of_texts_without_common_words(spark):
+    texts = ["home menu login cars boats", "home menu login trees birds fish rocks", "one two three four " + "of the " * 20_000 + "five"]
+    chains = [["home menu login", "cars boats"], ["home menu login", "trees birds fish", "rocks"], ["one two three", "four", "five"]]
+    rows = spark.createDataFrame(list(zip(texts, chains)), "text string, chains array<string>")
+    assert rows.where(signatures(F.col("text")) == F.array_sort(F.transform("chains", lambda chain: F.hash(chain)))).count() == 3
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([], "item_id int, text string")
     for result in (near_duplicate_groups(empty), contaminated_documents(empty, items), scan_licenses(empty), remove_repeated_passages(empty), fingerprint_documents(empty)):
