@@ -1,6 +1,7 @@
 """URL filter: host and path rules, and a character language-model ratio for all other URLs.
 
 URLs that a rule accepts or rejects train two smoothed variable-order Markov models of characters.
+The rules see host and path, the models everything after ://, with the query string and fragment.
 A URL without a rule is judged by the difference of its log-likelihoods under both, divided by its
 length, against a threshold calibrated on rule-covered URLs that the models have not seen.
 Everything is built from DataFrame functions.
@@ -18,8 +19,8 @@ ORDER = 3
 #: Weight of the next shorter context, in characters.
 PRIOR = 8.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Letters, digits as one, seven marks, the begin and everything else: the models' alphabet.
-_SYMBOLS = 36
+#: Letters, digits, eleven marks, the end and everything else: the models' alphabet.
+_SYMBOLS = 49
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -49,7 +50,7 @@ def train(urls: DataFrame) -> DataFrame:
     """run and ratio: for every run seen, log10 of how much likelier accepted URLs end it so.
 
     urls has shape (the URL's characters as the models see them), accepted and n (copies). The
-    result has at most 36 + 36 ** 2 + 36 ** 3 rows, whatever the number of URLs.
+    result has at most 50 + 50 ** 2 + 50 ** 3 rows, whatever the number of URLs.
     """
     count = lambda which: F.sum(F.when(which, F.col("n")).otherwise(0)).cast("double")
     shorter = None
@@ -106,11 +107,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """
     checkpoint_root(pages.sparkSession)
     host, path = split_url(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    rest = F.coalesce(F.regexp_extract("url", r"(?s)^.*?://(.*)$", 1), F.lit(""))
+    shape = F.regexp_replace(F.translate(rest, _UPPER, _LOWER), r"[^a-z0-9/.\-_%=?&#+:]", "~")
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), shape.alias("shape"))
     rule, decision = matching_rule(F.col("host"), F.col("path"), rules)
-    shape = F.regexp_replace(F.concat(F.col("host"), F.translate("path", _UPPER, _LOWER)), "[0-9]+", "0")
-    shape = F.regexp_replace(shape, r"[^a-z0/.\-_%=]", "~")
-    judged = parts.select("*", rule.alias("rule"), decision.alias("decision"), shape.alias("shape"))
+    judged = parts.select("*", rule.alias("rule"), decision.alias("decision"))
     known = judged.where("decision is not null").groupBy("shape", (F.col("decision") == "allow").alias("accepted")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     held_out = F.pmod(F.xxhash64("shape"), F.lit(5)) == 0
     model = train(known.where(~held_out)).checkpoint()

@@ -217,6 +217,14 @@ def test_url_rules_and_model(spark):
     assert (got[102].host, got[103].path, got[104].host, got[104].rule) == ("", "", "a.org", None)
 
 
+def test_url_model_reads_query_strings_and_digits(spark):
+    urls = [(i, f"http://{'a' if i % 2 else 'b'}.org/{i}?{'article=77' if i % 2 else 'session=33'}") for i in range(200)]
+    urls += [(900, "http://c.net/x?article=77"), (901, "http://c.net/x?session=33"), (902, "http://c.net/x?77"), (903, "http://c.net/x?33")]
+    rules = [("allow", "a.org/"), ("block", "b.org/")]
+    got = {r.page_id: r for r in judge_urls(spark.createDataFrame(urls, "page_id bigint, url string"), rules).collect()}
+    assert got[900].score > got[901].score and got[902].score > got[903].score and got[900].path == got[901].path == "/x"
+
+
 def test_fingerprints_and_pairs(documents):
     got = fingerprint_documents(documents).collect()
     order = sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
