@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import byte_bpe, token_counts
 from starmart.llm.decontamination import contaminated_documents
+from starmart.llm.exact_dedup import exact_duplicates
 from starmart.llm.fingerprints import fingerprint_documents
 from starmart.llm.language_model import score_texts
 from starmart.llm.licenses import scan_licenses
@@ -106,3 +107,16 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_chars", _sha256(F.col("edited")).alias("edited_sha256"), text("signatures").alias("fingerprint"), text("edited_signatures").alias("edited_fingerprint"), "near_edited", "near_next"
     )
+
+
+def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the one that stays of those with its text."""
+    return exact_duplicates(read_source(spark, source_dir, "documents")).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what exact_duplicate_groups returns.
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = max(doc_id) OVER same AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
