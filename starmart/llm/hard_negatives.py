@@ -175,6 +175,16 @@ def _dealt_anchors(anchors: DataFrame, centres: np.ndarray) -> tuple[DataFrame,
     return placed.withColumn("chunk", (at(first) + F.pmod(F.xxhash64("id"), at(parts))).cast("int")), max(1, chunks)
 
 
+def whole_components(vector: Column, scale: int) -> Column:
+    """vector times scale, rounded down: scores of whole numbers are exact. Components that are not finite stay as they are."""
+
+    def rounded(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < float(2**62), F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.transform(vector, rounded)
+
+
 def mine_hard_negatives(
     vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int = 10, low: int = 30, high: int = 90
 ) -> DataFrame:

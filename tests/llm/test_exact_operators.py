@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import exact_dedup
 from starmart.llm.exact_dedup import exact_duplicates
-from starmart.llm.hard_negatives import mine_hard_negatives
+from starmart.llm.hard_negatives import mine_hard_negatives, whole_components
 from starmart.llm.merkle import merkle_manifest, proof_digest
 
 random.seed(5)
@@ -143,6 +143,12 @@ def test_hard_negatives_match_full_ranking(spark, monkeypatch, rows):
     assert sorted(tuple(r) for r in got.collect()) == expected_negatives(rows, 10, 5, 10)
 
 
+def test_components_are_rounded_down(spark):
+    vector = [0.5, -0.001, 3 / 256, 1e30, float("inf"), None]
+    found = spark.createDataFrame([(vector,)], "v array<float>").select(whole_components(F.col("v"), 256)).first()[0]
+    assert found[:3] == [128.0, -1.0, 3.0] and found[3] > 2e32 and found[4:] == [float("inf"), None]
+
+
 def test_walks_end_early_and_stay_exact():
     """Short vectors behind long ones are never reached, and results are those of all rows."""
     import numpy as np
