@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs.common import keyed_sales, log, star_from_source
+from starmart.jobs.common import log, mock_sales, star_from_source
 from starmart.jobs.star import with_star
 from starmart.operators.audit import counts_table, labelled_counts
 from starmart.plans import reports as plans
 from starmart.plans.outputs import REPORT_ORDER, REPORTS
-from starmart.plans.star import Star, build_star
+from starmart.plans.star import Star, build_star, without_sellers, with_sale_keys
+from starmart.session import run_together
 from starmart.sources.tables import Warehouse
 
 
 def publish_reports_from(spark: SparkSession, star: Star, warehouse: Warehouse | None = None) -> dict[str, int]:
     """Replaces the six reports in the analytics layer, each stored in its sort order; returns rows written."""
-    wh = warehouse or Warehouse(spark)
-    counts = {}
-    for name, df in plans.build_reports(star).items():
-        counts[name] = wh.write(df, "analytics", name, order_by=REPORT_ORDER[name])
-        log.info("saved %d rows into analytics.%s", counts[name], name)
-    return counts
+    return write_reports(plans.store_rollups(star), warehouse or Warehouse(spark))
+
+
+def write_reports(rollups: plans.Rollups, wh: Warehouse) -> dict[str, int]:
+    """Replaces the six reports from stored totals; returns rows written."""
+
+    def publish(name: str, make: Callable[[], DataFrame]) -> int:
+        rows = wh.write(make(), "analytics", name, order_by=REPORT_ORDER[name])
+        log.info("saved %d rows into analytics.%s", rows, name)
+        return rows
+
+    return run_together(wh.spark, {name: partial(publish, name, make) for name, make in rollups.reports().items()})
 
 
 def _publish_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -72,14 +82,13 @@ def sorted_report_write(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the star from the delivered sales and replaces all six reports; one row count per report.
 
-    The keyed sale rows feed every report's star tables, so they are persisted once for the
-    whole publish rather than rehashed per report.
+    The columns that decide the reports are persisted once for the whole publish, without the long hash keys.
     """
-    keyed = keyed_sales(spark, source_dir).persist()
+    kept = without_sellers(mock_sales(spark, source_dir)).persist()
     try:
-        counts = publish_reports_from(spark, build_star(keyed))
+        counts = publish_reports_from(spark, build_star(with_sale_keys(kept)))
     finally:
-        keyed.unpersist()
+        kept.unpersist()
     return counts_table(spark, counts)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,26 +12,26 @@ from starmart.operators.audit import counts_table, labelled_counts
 from starmart.plans import mart as mart_plan
 from starmart.plans.outputs import conform_to
 from starmart.plans.star import STAR_TABLES, Star, build_star, with_sale_keys
+from starmart.session import run_together
 from starmart.sources.tables import Warehouse
 
 
 def publish_star(spark: SparkSession, raw: DataFrame, warehouse: Warehouse | None = None) -> dict[str, int]:
     """Replaces the seven star tables in the dwh layer from one read of raw rows; returns rows written.
 
-    The keyed raw rows are persisted once and feed all seven tables, so the raw table is
-    scanned and hashed once.
+    The raw rows are persisted once and feed all seven tables, so the raw table is scanned once. They are kept
+    without the long hash keys: each table makes only its own.
     """
     wh = warehouse or Warehouse(spark)
-    keyed = with_sale_keys(raw).persist()
+    kept = raw.persist()
     try:
-        star = build_star(keyed)
-        counts = {}
-        for name, df in star.tables().items():
-            counts[f"dwh.{name}"] = wh.write(conform_to(df, name), "dwh", name)
-            log.info("saved %d rows into dwh.%s", counts[f"dwh.{name}"], name)
+        tables = build_star(with_sale_keys(kept)).tables()
+        counts = run_together(spark, {f"dwh.{n}": partial(wh.write, conform_to(df, n), "dwh", n) for n, df in tables.items()})
+        for name, rows in counts.items():
+            log.info("saved %d rows into %s", rows, name)
         return counts
     finally:
-        keyed.unpersist()
+        kept.unpersist()
 
 
 def read_star(warehouse: Warehouse) -> Star:

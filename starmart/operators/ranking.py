@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import bounded_broadcast, join_null_safe
-from starmart.session import checkpoint_root
+from starmart.session import stored
 
 
 @dataclass(frozen=True)
@@ -54,18 +54,21 @@ def asc(column: str, nulls_first: bool = True) -> SortKey:
     return SortKey(column, False, nulls_first)
 
 
-def add_global_rank(df: DataFrame, keys: Sequence[SortKey], out: str, dense: bool = False) -> DataFrame:
+def add_global_rank(
+    df: DataFrame, keys: Sequence[SortKey], out: str, dense: bool = False, source: DataFrame | None = None
+) -> DataFrame:
     """Adds an int column ``out`` with the rank (or dense rank) of each row over the whole table.
 
-    The input is read twice (tie counts, then the join back), so it is checkpointed first: an
-    aggregated table is small next to the rows it came from, and neither read recomputes it.
+    The sort keys are read twice (tie counts, then the join back). source is a stored table with the same
+    rows and sort keys as df, when df only adds columns to one; otherwise df is stored first, so that
+    neither read recomputes it.
     """
     names = [k.column for k in keys]
     order = [k.order() for k in keys]
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint()
-    ties = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_ties"))
-    dealt = ties.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    if source is None:
+        df = source = stored(df)
+    ties = source.groupBy(*names).agg(F.count(F.lit(1)).alias("_ties"))
+    dealt = stored(ties.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     w = Window.partitionBy("_range").orderBy(*order)
     rows_before = F.coalesce(F.sum("_ties").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     local = dealt.select(*names, "_range", (F.row_number().over(w) if dense else rows_before + 1).alias("_local"))

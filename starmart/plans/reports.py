@@ -13,6 +13,10 @@ a single ordered window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ from starmart.operators.windows import with_group_count, with_group_total, with_
 from starmart.plans.mart import dated_fact
 from starmart.plans.outputs import conform_to
 from starmart.plans.star import Star
+from starmart.session import run_together, stored
 
 
 def _sales_measures(prefix_total: str = "total_revenue", quantity: str = "sold_quantity") -> list:
@@ -57,17 +62,21 @@ def product_rollup(star: Star) -> DataFrame:
     )
 
 
-def product_sales_report(star: Star, products: DataFrame | None = None) -> DataFrame:
-    """Per-product sales with category revenue total, a quantity rank of all products and a top-10 flag."""
-    rows = products if products is not None else product_rollup(star)
-    rows = with_group_total(rows, ["product_category"], "total_revenue", "category_total_revenue", "decimal(36,2)")
-    rows = add_global_rank(rows, [desc("sold_quantity"), desc("total_revenue")], "product_sales_rank")
+def rank_products(products: DataFrame) -> DataFrame:
+    """The product sales report from a stored per-product rollup: category totals, a quantity rank and a top-10 flag."""
+    rows = with_group_total(products, ["product_category"], "total_revenue", "category_total_revenue", "decimal(36,2)")
+    rows = add_global_rank(rows, [desc("sold_quantity"), desc("total_revenue")], "product_sales_rank", source=products)
     rows = rows.withColumn("is_top_10_by_quantity", top_n_flag("product_sales_rank", 10))
     return conform_to(rows, "product_sales_report")
 
 
-def customer_sales_report(star: Star) -> DataFrame:
-    """Per-customer spend, product variety and average ticket, customers per country, spend rank and top-10 flag."""
+def product_sales_report(star: Star) -> DataFrame:
+    """Per-product sales report."""
+    return rank_products(stored(product_rollup(star)))
+
+
+def customer_rollup(star: Star) -> DataFrame:
+    """Per customer with dated sales: name, contact, orders, product variety, units, spend and average ticket."""
     per_customer = (
         dated_fact(star)
         .groupBy("customer_key")
@@ -79,18 +88,27 @@ def customer_sales_report(star: Star) -> DataFrame:
         )
     )
     attrs = star.dim_customer.select("customer_key", "customer_full_name", "customer_email", "customer_country")
-    rows = per_customer.join(attrs, "customer_key").withColumns(
+    return per_customer.join(attrs, "customer_key").withColumns(
         {
             "total_purchase_amount": round_half_up("total_purchase_amount", 2).cast("decimal(25,2)"),
             "avg_check": average_ticket("total_purchase_amount", "orders_count").cast("decimal(26,2)"),
         }
     )
-    rows = with_group_count(rows, ["customer_country"], "customers_in_country")
-    rows = add_global_rank(rows, [desc("total_purchase_amount"), desc("orders_count")], "customer_spend_rank")
+
+
+def rank_customers(customers: DataFrame) -> DataFrame:
+    """The customer sales report from a stored per-customer rollup: customers per country, spend rank and top-10 flag."""
+    rows = with_group_count(customers, ["customer_country"], "customers_in_country")
+    rows = add_global_rank(rows, [desc("total_purchase_amount"), desc("orders_count")], "customer_spend_rank", source=customers)
     rows = rows.withColumn("is_top_10_by_amount", top_n_flag("customer_spend_rank", 10))
     return conform_to(rows, "customer_sales_report")
 
 
+def customer_sales_report(star: Star) -> DataFrame:
+    """Per-customer sales report."""
+    return rank_customers(stored(customer_rollup(star)))
+
+
 def monthly_rollup(star: Star) -> DataFrame:
     """Per (year, month, month_name) with dated sales: rows, units and revenue.
 
@@ -110,9 +128,9 @@ def monthly_rollup(star: Star) -> DataFrame:
     )
 
 
-def time_sales_report(star: Star) -> DataFrame:
-    """Monthly sales, yearly total, and change from the previous month that had sales."""
-    rows = monthly_rollup(star).withColumns(
+def compare_months(months: DataFrame) -> DataFrame:
+    """The time report from a stored monthly rollup: yearly total and change from the previous month that had sales."""
+    rows = months.withColumns(
         {
             "total_revenue": round_half_up("total_revenue", 2).cast("decimal(25,2)"),
             "avg_order_amount": average_ticket("total_revenue", "orders_count").cast("decimal(26,2)"),
@@ -130,24 +148,38 @@ def time_sales_report(star: Star) -> DataFrame:
     return conform_to(rows, "time_sales_report")
 
 
-def store_sales_report(star: Star) -> DataFrame:
-    """Per-store sales and average ticket, city revenue total, revenue rank and top-5 flag."""
+def time_sales_report(star: Star) -> DataFrame:
+    """Monthly sales report."""
+    return compare_months(stored(monthly_rollup(star)))
+
+
+def store_rollup(star: Star) -> DataFrame:
+    """Per store with dated sales: name, place, orders, units, revenue and average ticket."""
     per_store = dated_fact(star).groupBy("store_key").agg(*_sales_measures())
     attrs = star.dim_store.select("store_key", "store_name", "store_city", "store_country")
-    rows = per_store.join(attrs, "store_key").withColumns(
+    return per_store.join(attrs, "store_key").withColumns(
         {
             "total_revenue": round_half_up("total_revenue", 2).cast("decimal(25,2)"),
             "avg_check": average_ticket("total_revenue", "orders_count").cast("decimal(26,2)"),
         }
     )
-    rows = with_group_total(rows, ["store_country", "store_city"], "total_revenue", "city_total_revenue", "decimal(36,2)")
-    rows = add_global_rank(rows, [desc("total_revenue"), desc("orders_count")], "store_revenue_rank")
+
+
+def rank_stores(stores: DataFrame) -> DataFrame:
+    """The store sales report from a stored per-store rollup: city totals, revenue rank and top-5 flag."""
+    rows = with_group_total(stores, ["store_country", "store_city"], "total_revenue", "city_total_revenue", "decimal(36,2)")
+    rows = add_global_rank(rows, [desc("total_revenue"), desc("orders_count")], "store_revenue_rank", source=stores)
     rows = rows.withColumn("is_top_5_by_revenue", top_n_flag("store_revenue_rank", 5))
     return conform_to(rows, "store_sales_report")
 
 
-def supplier_sales_report(star: Star) -> DataFrame:
-    """Per-supplier revenue, product variety and row-weighted mean price, country total, rank and top-5 flag.
+def store_sales_report(star: Star) -> DataFrame:
+    """Per-store sales report."""
+    return rank_stores(stored(store_rollup(star)))
+
+
+def supplier_rollup(star: Star) -> DataFrame:
+    """Per supplier with dated sales: orders, product variety, row-weighted mean product price and revenue.
 
     The mean price needs each mart row's product price, so the fact is rolled up per
     (supplier, product) pair, the pairs take their price from dim_product, and the pairs are
@@ -169,20 +201,27 @@ def supplier_sales_report(star: Star) -> DataFrame:
         )
     )
     attrs = star.dim_supplier.select("supplier_key", "supplier_name", "supplier_country")
-    rows = per_supplier.join(attrs, "supplier_key").withColumns(
+    return per_supplier.join(attrs, "supplier_key").withColumns(
         {
             "avg_product_price": exact_mean("_price_total", "_priced_rows").cast("decimal(13,2)"),
             "total_revenue": round_half_up("total_revenue", 2).cast("decimal(25,2)"),
         }
     )
-    rows = with_group_total(
-        rows, ["supplier_country"], "total_revenue", "supplier_country_total_revenue", "decimal(36,2)"
-    )
-    rows = add_global_rank(rows, [desc("total_revenue"), desc("orders_count")], "supplier_revenue_rank")
+
+
+def rank_suppliers(suppliers: DataFrame) -> DataFrame:
+    """The supplier sales report from a stored per-supplier rollup: country totals, revenue rank and top-5 flag."""
+    rows = with_group_total(suppliers, ["supplier_country"], "total_revenue", "supplier_country_total_revenue", "decimal(36,2)")
+    rows = add_global_rank(rows, [desc("total_revenue"), desc("orders_count")], "supplier_revenue_rank", source=suppliers)
     rows = rows.withColumn("is_top_5_by_revenue", top_n_flag("supplier_revenue_rank", 5))
     return conform_to(rows, "supplier_sales_report")
 
 
+def supplier_sales_report(star: Star) -> DataFrame:
+    """Per-supplier sales report."""
+    return rank_suppliers(stored(supplier_rollup(star)))
+
+
 def rating_sales_correlation(products: DataFrame) -> DataFrame:
     """One row: correlation of avg_rating and sold_quantity over products with both, and the point count."""
     both = F.col("avg_rating").isNotNull() & F.col("sold_quantity").isNotNull()
@@ -192,27 +231,56 @@ def rating_sales_correlation(products: DataFrame) -> DataFrame:
     )
 
 
-def product_quality_report(star: Star, products: DataFrame | None = None) -> DataFrame:
-    """Rating against sales per product: correlation, best, worst and most-reviewed dense ranks, rating band."""
-    rows = products if products is not None else product_rollup(star)
+def rate_products(products: DataFrame) -> DataFrame:
+    """The product quality report from a stored per-product rollup: rating against sales, three dense ranks and a rating band."""
     # A global aggregate is exactly one row: its single value is attached as a literal.
-    corr = rating_sales_correlation(rows).first()["rating_sales_correlation"]
-    rows = rows.withColumn("rating_sales_correlation", F.lit(corr).cast("double"))
-    rows = add_global_rank(rows, [desc("avg_rating"), desc("avg_reviews")], "high_rating_rank", dense=True)
-    rows = add_global_rank(rows, [asc("avg_rating", nulls_first=True), desc("avg_reviews")], "low_rating_rank", dense=True)
-    rows = add_global_rank(rows, [desc("avg_reviews"), desc("sold_quantity")], "review_count_rank", dense=True)
+    corr = rating_sales_correlation(products).first()["rating_sales_correlation"]
+    rows = products.withColumn("rating_sales_correlation", F.lit(corr).cast("double"))
+    for out, keys in {
+        "high_rating_rank": [desc("avg_rating"), desc("avg_reviews")],
+        "low_rating_rank": [asc("avg_rating", nulls_first=True), desc("avg_reviews")],
+        "review_count_rank": [desc("avg_reviews"), desc("sold_quantity")],
+    }.items():
+        rows = add_global_rank(rows, keys, out, dense=True, source=products)
     rows = rows.withColumn("rating_group", rating_band("avg_rating"))
     return conform_to(rows, "product_quality_report")
 
 
-def build_reports(star: Star) -> dict[str, DataFrame]:
-    """All six reports; the per-product rollup is shared by the two product reports."""
-    products = product_rollup(star).persist()
-    return {
-        "product_sales_report": product_sales_report(star, products),
-        "customer_sales_report": customer_sales_report(star),
-        "time_sales_report": time_sales_report(star),
-        "store_sales_report": store_sales_report(star),
-        "supplier_sales_report": supplier_sales_report(star),
-        "product_quality_report": product_quality_report(star, products),
+def product_quality_report(star: Star) -> DataFrame:
+    """Rating-against-sales report per product."""
+    return rate_products(stored(product_rollup(star)))
+
+
+@dataclass
+class Rollups:
+    """Stored totals per product, customer, month, store and supplier: all that the six reports are made from."""
+
+    products: DataFrame
+    customers: DataFrame
+    months: DataFrame
+    stores: DataFrame
+    suppliers: DataFrame
+
+    def reports(self) -> dict[str, Callable[[], DataFrame]]:
+        """What makes each report; a report takes Spark jobs of its own for its ranks."""
+        return {
+            "product_sales_report": lambda: rank_products(self.products),
+            "customer_sales_report": lambda: rank_customers(self.customers),
+            "time_sales_report": lambda: compare_months(self.months),
+            "store_sales_report": lambda: rank_stores(self.stores),
+            "supplier_sales_report": lambda: rank_suppliers(self.suppliers),
+            "product_quality_report": lambda: rate_products(self.products),
+        }
+
+
+def store_rollups(star: Star) -> Rollups:
+    """The star's totals, each stored once; the two product reports share one."""
+    rollups = {
+        "products": product_rollup, "customers": customer_rollup, "months": monthly_rollup, "stores": store_rollup, "suppliers": supplier_rollup,
     }
+    return Rollups(**run_together(star.fact_sales.sparkSession, {name: partial(lambda rollup: stored(rollup(star)), rollup) for name, rollup in rollups.items()}))
+
+
+def build_reports(star: Star) -> dict[str, DataFrame]:
+    """All six reports."""
+    return run_together(star.fact_sales.sparkSession, store_rollups(star).reports())

@@ -183,6 +183,12 @@ class Star:
         return {name: getattr(self, name) for name in STAR_TABLES}
 
 
+def without_sellers(raw: DataFrame) -> DataFrame:
+    """raw with NULL for all that describes sellers, whom no report shows, so that it is never read."""
+    sellers = {n: F.lit(None).cast(t) for n, t in raw.dtypes if n.startswith("seller_")}
+    return raw.withColumns(sellers)
+
+
 def build_star(keyed: DataFrame) -> Star:
     """All seven star tables from keyed raw rows (see with_sale_keys)."""
     return Star(

@@ -5,11 +5,17 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 WAREHOUSE_CONF = "starmart.warehouse.dir"
 
 
@@ -41,3 +47,20 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the layered warehouse: starmart.warehouse.dir, else Spark's warehouse."""
     root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """df written once to the shared checkpoint folder, for plans that read it more than once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Runs independent jobs at the same time and returns their results by name.
+
+    The last tasks of one job then leave no executor idle that another could use. If a job fails, its error is raised
+    after the others have ended.
+    """
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+    return {name: job.result() for name, job in running.items()}

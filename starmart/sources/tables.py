@@ -29,19 +29,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """df, spread round-robin over the cluster's cores when its scan has fewer splits than cores.
-
-    A large table already arrives in many more splits than there are cores and is returned
-    as it is (no shuffle); a small one stored as one row group would otherwise do all of its
-    per-row work (key hashing, date parsing) in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def sorted_for_storage(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Range partitioned and sorted within partitions on order_by (ascending, NULL first)."""
     cols = [F.col(c).asc_nulls_first() for c in order_by]
@@ -63,6 +50,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self._made: dict[str, list[str]] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -82,10 +70,25 @@ class Warehouse:
         obs = Observation(f"{layer}.{name}")
         path = f"{self.path(layer, name)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").save(path)
-        self._point(f"{layer}.{name}", path)
+        self.point(f"{layer}.{name}", path)
+        self._made.setdefault(f"{layer}.{name}", []).append(path)
         return int(obs.get["rows"])
 
-    def _point(self, table: str, path: str) -> None:
+    def location(self, layer: str, name: str) -> str:
+        """Folder of the version that layer.name stands for at present."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
+    def delete_replaced(self, layer: str, name: str) -> None:
+        """Deletes the versions of layer.name that this object wrote and has since replaced; earlier ones stay."""
+        made = self._made.get(f"{layer}.{name}", [])
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in made[:-1]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+        del made[:-1]
+
+    def point(self, table: str, path: str) -> None:
         """Makes the catalog table stand for the Parquet files at path, also when another job does the same."""
         schema = self.spark.read.parquet(path).schema
         for attempt in range(10):
@@ -102,16 +105,12 @@ class Warehouse:
                     raise
 
     def create_table(self, layer: str, name: str, schema: T.StructType) -> None:
-        """Creates an empty typed table unless layer.name exists; an existing one is left as it is."""
-        self.create_layers()
+        """Creates an empty typed table unless layer.name exists; an existing one is left as it is.
+
+        The empty table is a version of its own, so files that another session stored under this name stay.
+        """
         if not self.exists(layer, name):
-            (
-                self.spark.createDataFrame([], schema)
-                .write.mode("ignore")
-                .format("parquet")
-                .option("path", self.path(layer, name))
-                .saveAsTable(f"{layer}.{name}")
-            )
+            self.write(self.spark.createDataFrame([], schema), layer, name)
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(f"{layer}.{name}")
