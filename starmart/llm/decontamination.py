@@ -153,7 +153,9 @@ def find_phrases(spark: SparkSession, index: DataFrame, phrases: DataFrame, slac
         table = np.zeros((len(words), max(lengths, default=1)), np.uint64)
         for i, x in enumerate(words):
             table[i, : len(x)] = x
-        names, item = np.unique(np.array(part.column("item_id").to_pylist(), dtype=str), return_inverse=True)
+        # An item without an id has the empty name here and none in the result.
+        named = [None if x is None else str(x) for x in part.column("item_id").to_pylist()]
+        names, item = np.unique(np.array(["" if x is None else f"={x}" for x in named]), return_inverse=True)
         sent = spark.sparkContext.broadcast((table, lengths, item, names))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -167,8 +169,13 @@ def find_phrases(spark: SparkSession, index: DataFrame, phrases: DataFrame, slac
                     order = np.lexsort((start, item[phrase], doc, exact))
                     phrase, start, exact, doc = (x[order] for x in (phrase, start, exact, doc))
                     last, name = start + lengths[phrase] - 1, item[phrase]
-                    new = np.ones(len(start), bool)
-                    new[1:] = (doc[1:] != doc[:-1]) | (name[1:] != name[:-1]) | (exact[1:] != exact[:-1]) | (start[1:] > last[:-1] + 1)
+                    other = np.ones(len(start), bool)
+                    other[1:] = (doc[1:] != doc[:-1]) | (name[1:] != name[:-1]) | (exact[1:] != exact[:-1])
+                    # Phrases of one item may differ in length: a span reaches to the largest end so far.
+                    group = np.cumsum(other) << 34
+                    last = np.maximum.accumulate(group + last) - group
+                    new = other.copy()
+                    new[1:] |= start[1:] > last[:-1] + 1
                     begins = np.flatnonzero(new)
                     ends = np.append(begins[1:], len(start)) - 1 if len(begins) else begins
                     base = segment.doc_places[doc[begins]].astype(np.int64)
@@ -176,7 +183,7 @@ def find_phrases(spark: SparkSession, index: DataFrame, phrases: DataFrame, slac
                         [
                             pa.array(np.full(len(begins), row["segment"], np.int64)),
                             pa.array(doc[begins]),
-                            pa.array(names[name[begins]].tolist(), pa.string()),
+                            pa.array([x[1:] or None if x else None for x in names[name[begins]].tolist()], pa.string()),
                             pa.array(start[begins] - base),
                             pa.array(last[ends] - base),
                             pa.array(exact[begins]),
@@ -194,9 +201,8 @@ def find_phrases(spark: SparkSession, index: DataFrame, phrases: DataFrame, slac
 def clean_documents(documents: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """documents without those that contaminated_documents reports; all columns are kept."""
     found = contaminated_documents(documents, items, width).where("contaminated")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
-    same = (F.xxhash64("text") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return documents.join(found, same, "left_anti")
+    same = (F.xxhash64("doc.text") == F.col("found.text_key")) & F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id"))
+    return documents.alias("doc").join(found.select("doc_id", "text_key").alias("found"), same, "left_anti")
 
 
 def contaminated_documents(documents: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:

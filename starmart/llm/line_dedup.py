@@ -5,10 +5,10 @@ up to each line, the fewest lines that have enough words for a passage. Every li
 is in such a run. Each run leads to one pair: the later document and the first one that holds the
 whole run. The pairs follow the number of repeated lines and not the square of a line's frequency.
 
-The two documents of a pair are aligned as in patience diff: lines that both have once, in their
+The two documents of a pair are aligned as in patience diff: runs that both have once, in their
 longest common order, anchor the alignment, which grows from each anchor over equal neighbours.
-What is left is aligned by common runs in any order, so moved and repeated passages are found too.
-Aligned blocks of enough words are deleted from the later document; the first copy stays.
+What is left is aligned again, so moved and repeated passages are found too. The lines of aligned
+runs are deleted from the later document; the first copy stays.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ _ROW = "row struct<missing: boolean, doc_id: bigint, text_key: bigint>"
 
 
 def patience_blocks(left: list[int], right: list[int]) -> list[tuple[int, int, int]]:
-    """Start in left, start in right and length of each aligned block of two lists of line hashes."""
+    """Start in left, start in right and length of each aligned block of two lists of hashes."""
     once_left, once_right = ({x for x, n in Counter(lines).items() if n == 1} for lines in (left, right))
     where = {x: i for i, x in enumerate(right) if x in once_right}
     anchors = [(i, where[x]) for i, x in enumerate(left) if x in once_left and x in where]
-    if not anchors:  # every common line repeats: its first places stand for it
+    if not anchors:  # every common hash repeats: its first places stand for it
         first_right = {x: i for i, x in reversed(list(enumerate(right)))}
         firsts = {x: i for i, x in reversed(list(enumerate(left)))}
         anchors = sorted((i, first_right[x]) for x, i in firsts.items() if x in first_right)
@@ -87,46 +87,38 @@ def _runs(min_words: int):
     return run
 
 
+def common_lines(
+    later: tuple[np.ndarray, np.ndarray, np.ndarray], earlier: tuple[np.ndarray, np.ndarray, np.ndarray], min_words: int
+) -> np.ndarray:
+    """Which lines of later (numbers, hashes, words) stand in a passage of min_words that earlier has too.
+
+    The documents are aligned by their runs of lines. What an alignment finds is taken out of both, wherever it repeats,
+    and the rest is aligned again until nothing is in common.
+    """
+    begins, ends, runs = shortest_runs(*later, min_words)
+    left, right = runs.tolist(), shortest_runs(*earlier, min_words)[2].tolist()
+    common = np.zeros(len(later[0]), bool)
+    while found := {run for start, _, n in patience_blocks(left, right) for run in left[start : start + n]}:
+        for k in np.flatnonzero(np.isin(runs, np.array(list(found), runs.dtype))).tolist():
+            common[begins[k] : ends[k]] = True
+        left, right = ([run for run in side if run not in found] for side in (left, right))
+    return common
+
+
 def _align(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, gone = [], []
             for k in range(batch.num_rows):
-                later = batch.column("lines")[k].values
-                numbers, hashes, words, lines = (later.field(i).to_numpy() for i in range(4))
-                first = batch.column("first_lines")[k].values
-                # Lines that only one document has part the blocks, as gaps between line numbers.
-                left, right = _with_gaps(numbers, hashes, -1), _with_gaps(first.field(0).to_numpy(), first.field(1).to_numpy(), -2)
-                aligned = np.zeros(len(lines), bool)
-                for i, _, n in patience_blocks(left[0], right[0]):
-                    places = [p for p in left[1][i : i + n] if p >= 0]
-                    if words[places].sum() >= min_words:
-                        aligned[places] = True
-                if not aligned.all():
-                    begins, ends, runs = shortest_runs(numbers, hashes, words, min_words)
-                    common = np.isin(runs, shortest_runs(*(first.field(i).to_numpy() for i in range(3)), min_words)[2])
-                    for i, j in zip(begins[common].tolist(), ends[common].tolist(), strict=True):
-                        aligned[i:j] = True
-                gone += lines[aligned].tolist()
-                rows += [k] * int(aligned.sum())
+                later, earlier = (batch.column(c)[k].values for c in ("lines", "first_lines"))
+                common = common_lines(*(tuple(side.field(i).to_numpy() for i in range(3)) for side in (later, earlier)), min_words)
+                gone += later.field(3).to_numpy()[common].tolist()
+                rows += [k] * int(common.sum())
             yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows, pa.int64())), pa.array(gone, pa.int32())], ["row", "place"])
 
     return run
 
 
-def _with_gaps(numbers: np.ndarray, hashes: np.ndarray, mark: int) -> tuple[list[int], list[int]]:
-    """Hashes with mark where lines are missing, and the index of each in hashes, or -1."""
-    out, at, before = [], [], None
-    for k, (number, value) in enumerate(zip(numbers.tolist(), hashes.tolist(), strict=True)):
-        if before is not None and number != before + 1:
-            out.append(mark)
-            at.append(-1)
-        out.append(value)
-        at.append(k)
-        before = number
-    return out, at
-
-
 def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """documents without the passages of at least min_words words that an earlier document has.
 
@@ -162,9 +154,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     gone = aligned.mapInArrow(_align(min_words), f"{_ROW}, place int")
     cut = gone.groupBy("row").agg(F.collect_set("place").alias("gone"))
 
-    joined = documents.alias("cut").join(cut.toDF("_row", "_gone"), name == F.col("_row"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    joined = documents.alias("cut").join(cut.alias("lost"), name == F.col("lost.row"), "left")
+    lost = F.col("lost.gone")
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(lost, i))
+    text = F.when(lost.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias("text") if c == "text" else F.col(f"cut.{c}") for c in documents.columns if c != "removed_lines"]
-    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))
+    removed = F.when(lost.isNull(), 0).otherwise(F.size(lost))
     return joined.select(*columns, removed.alias("removed_lines"))

@@ -244,9 +244,9 @@ def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80) -
     chosen = groups.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(row).alias("row")).select("row.doc_id", "row.text_key")
     wordless = groups.where(F.col("group").isNull()).select("doc_id", "text_key")
     own = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), "text_key")
-    keyed = documents.withColumn("_row", F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text")))
-    single = keyed.join(chosen.select(own.alias("_row")), "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(keyed.join(wordless.select(own.alias("_row")), "_row", "left_semi")).select(documents.columns)
+    keyed = documents.select(F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text")).alias("row"), F.struct("*").alias("doc"))
+    single = keyed.join(chosen.select(own.alias("row")), "row", "left_semi").dropDuplicates(["row"])
+    return single.unionByName(keyed.join(wordless.select(own.alias("row")), "row", "left_semi")).select("doc.*")
 
 
 def _components(links: DataFrame, members: DataFrame) -> DataFrame:

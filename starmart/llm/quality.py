@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.words import ALPHANUMERIC, blocks, hash_spans, text_buffer, word_places
-from starmart.session import checkpoint_root
+from starmart.session import checkpoint_root, scratch_dir
 
 #: Labelled documents that the classifier learns from at most, taken by a hash of their ids.
 SAMPLE = 8_000
@@ -49,23 +49,20 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, feature, np.column_stack([*shares, *logs, variety, np.log(n_words), np.ones(len(texts))])
 
 
-def fit(texts: pa.Array, bad: np.ndarray, rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of word features and of shape measures in a logistic model of bad, fitted with Adam.
+def fit(owner: np.ndarray, feature: np.ndarray, shape: np.ndarray, bad: np.ndarray, rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of word features and of shape measures (see features) in a logistic model of bad, fitted with Adam.
 
     Only words whose share of bad texts differs from that of all texts by more than chance explains
     (five standard deviations) have a weight, so that rare words are not learned by heart.
     """
-    parts = [features(texts.slice(at, 200)) for at in range(0, len(texts), 200)]
-    owner = np.concatenate([own + 200 * k for k, (own, _, _) in enumerate(parts)])
-    feature, shape = (np.concatenate([part[i] for part in parts]) for i in (1, 2))
     n, n_bad = np.bincount(feature, minlength=1 << _BITS), np.bincount(feature, bad[owner], 1 << _BITS)
     told = (n >= 5) & (np.abs(n_bad - n * bad.mean()) > 5 * np.sqrt(n * bad.mean() * (1 - bad.mean())))
     owner, feature = owner[told[feature]], feature[told[feature]]
     parts = [np.zeros(1 << _BITS), np.zeros(shape.shape[1])]
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in parts]
     for step in range(1, rounds + 1):
-        z = np.bincount(owner, parts[0][feature], len(texts)) + shape @ parts[1]
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - bad) / len(texts)
+        z = np.bincount(owner, parts[0][feature], len(bad)) + shape @ parts[1]
+        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - bad) / len(bad)
         slopes = [np.bincount(feature, error[owner], 1 << _BITS) + 1e-5 * parts[0], shape.T @ error + 1e-5 * parts[1]]
         for part, slope, (mean, square) in zip(parts, slopes, moments, strict=True):
             mean += 0.1 * (slope - mean)
@@ -80,15 +77,33 @@ def probability(texts: pa.Array, model: tuple[np.ndarray, np.ndarray]) -> np.nda
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The features of labelled texts in place of the texts."""
+    for block in blocks(batches):
+        owner, feature, shape = features(block.column("text"))
+        ends = np.searchsorted(owner, np.arange(len(block) + 1)).astype(np.int32)
+        words = pa.ListArray.from_arrays(ends, pa.array(feature.astype(np.int32)))
+        shapes = pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * shape.shape[1], pa.array(shape.ravel()))
+        yield pa.RecordBatch.from_arrays([words, shapes, block.column("junk"), block.column("toxic")], ["words", "shape", "junk", "toxic"])
+
+
 def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[tuple[np.ndarray, np.ndarray]]:
     """Models of junk and of toxic texts from at most sample labelled documents; none without labels."""
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     # The sample's size is bounded, so that every task can hold it.
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality", "toxic").limit(2 * sample).toArrow()
-    texts = rows.column("text").combine_chunks()
-    junk, toxic = (np.array(rows.column(c).fill_null(good).to_pylist()) != good for c, good in (("quality", 1), ("toxic", 0)))
-    return [fit(texts, bad.astype(float)) for bad in (junk, toxic) if bad.any() and not bad.all()]
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "text", (F.coalesce("quality", F.lit(1)) != 1).alias("junk"), (F.coalesce("toxic", F.lit(0)) != 0).alias("toxic")
+    )
+    # Texts stay where they are: a text of any length comes to the driver as one number per distinct word, 2**_BITS at most.
+    rows = texts.limit(2 * sample).mapInArrow(_measured, "words array<int>, shape array<double>, junk boolean, toxic boolean").toArrow()
+    if not rows.num_rows:
+        return []
+    words = rows.column("words").combine_chunks()
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(words.offsets.to_numpy()))
+    shape = rows.column("shape").combine_chunks().flatten().to_numpy().reshape(len(words), -1)
+    labelled = [rows.column(c).to_numpy() for c in ("junk", "toxic")]
+    return [fit(owner, words.flatten().to_numpy(), shape, bad.astype(float)) for bad in labelled if bad.any() and not bad.all()]
 
 
 def _logit(p: Column) -> Column:
@@ -134,14 +149,16 @@ def score_quality(documents: DataFrame, labels: DataFrame, host: str = "source",
                 good *= 1 - probability(block.column("text"), model)
             yield pa.RecordBatch.from_arrays([*block.columns, pa.array(good)], [*block.schema.names, "evidence"])
 
-    def judged(rows: DataFrame) -> DataFrame:
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-        return rows.mapInArrow(run, f"{fields}, evidence double")
-
-    sites = _posteriors(judged(own.select("text", host, path)).withColumn("good", F.col("evidence")), host, path).checkpoint()
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema)
+    path_of_judged = scratch_dir(own.sparkSession, "quality")
+    # Every text is judged once; the sites then read only the column of evidence.
+    own.mapInArrow(run, f"{fields}, evidence double").write.parquet(path_of_judged)
+    judged = own.sparkSession.read.parquet(path_of_judged)
+    sites = _posteriors(judged.select(host, path, F.col("evidence").alias("good")), host, path).checkpoint()
     if sites.count() <= SENT_SITES:
         sites = F.broadcast(sites)
-    found = judged(own).join(sites, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")), "left").drop("_host", "_path")
-    sure = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("evidence")))
-    odds = _logit(sure) + _logit(F.col("path_good")) - _logit(F.col("all_good"))
-    return found.withColumn("score", 1 / (1 + F.exp(-odds))).withColumn("good", F.col("score") >= 0.5 - 1e-9).drop("all_good")
+    same_site = F.col(f"doc.{host}").eqNullSafe(F.col("site._host")) & F.col(f"doc.{path}").eqNullSafe(F.col("site._path"))
+    found = judged.alias("doc").join(sites.alias("site"), same_site, "left")
+    sure = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("doc.evidence")))
+    score = 1 / (1 + F.exp(-(_logit(sure) + _logit(F.col("site.path_good")) - _logit(F.col("site.all_good")))))
+    return found.select("doc.*", "site.host_good", "site.path_good", score.alias("score"), (score >= 0.5 - 1e-9).alias("good"))

@@ -20,7 +20,8 @@ from starmart.llm.decontamination import clean_documents, contaminated_documents
 from starmart.llm.fingerprints import fingerprint_documents, signatures, similar_pairs
 from starmart.llm.language_model import count_training, fit, score_texts
 from starmart.llm.licenses import scan_licenses
-from starmart.llm.line_dedup import patience_blocks, remove_repeated_passages
+from starmart.llm import line_dedup
+from starmart.llm.line_dedup import common_lines, patience_blocks, remove_repeated_passages
 from starmart.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from starmart.llm.quality import score_quality
 from starmart.llm.url_filter import judge_urls
@@ -171,6 +172,37 @@ def test_moved_and_doubled_passages_go(spark):
     assert got == {1: rows[0][1], 2: "own", 3: "mine\nonce"}
 
 
+def expected_common(later: list[int], earlier: list[int], words: dict[int, int], least: int) -> list[bool]:
+    """Lines inside any block that stands in both lists and has enough words."""
+    found = [False] * len(later)
+    for i in range(len(later)):
+        for j in range(len(earlier)):
+            n = 0
+            while i + n < len(later) and j + n < len(earlier) and later[i + n] == earlier[j + n]:
+                n += 1
+            if sum(words[x] for x in later[i : i + n]) >= least:
+                found[i : i + n] = [True] * n
+    return found
+
+
+def test_aligned_passages_match_a_search_for_every_block(monkeypatch):
+    """Lists of lines with moved, doubled and overlapping passages; without the alignment nothing is found."""
+    draw, any_found = random.Random(3), False
+    cases = []
+    for _ in range(400):
+        passages = [[draw.randrange(12) for _ in range(draw.randint(1, 5))] for _ in range(4)]
+        sides = [sum((draw.choice(passages) for _ in range(draw.randint(1, 6))), []) for _ in range(2)]
+        words = {x: draw.randint(1, 9) for x in range(12)}
+        cases.append((sides, words))
+        arrays = [(np.arange(len(s)), np.array(s, np.int64) + 1, np.array([words[x] for x in s])) for s in sides]
+        got = common_lines(*arrays, 12).tolist()
+        assert got == expected_common(*sides, words, 12)
+        any_found |= any(got)
+    assert any_found
+    monkeypatch.setattr(line_dedup, "patience_blocks", lambda left, right: [])
+    assert not common_lines(*arrays, 12).any()
+
+
 def test_quality_tells_held_out_insults_from_prose(spark):
     # Insults are made up to stand for toxic text, repeated marks for junk.
     kinds = [lambda: prose(40), lambda: [*prose(30), "idiot", "scum"], lambda: [w + "!!" for w in prose(40)]]
@@ -245,6 +277,24 @@ def test_fingerprints_hold_all_words_of_texts_without_common_words(spark):
     assert rows.where(signatures(F.col("text")) == F.array_sort(F.transform("chains", lambda chain: F.hash(chain)))).count() == 3
 
 
+def test_columns_named_as_the_operators_own_stay(spark):
+    names = ["all_good", "_gone", "_text", "_row", "row", "doc", "site", "gone", "text_key", "_host"]
+    rows = spark.createDataFrame([(1, "some words here", "a", "en"), (2, "other words there", "b", "en")], "doc_id bigint, text string, source string, lang string")
+    rows = rows.withColumns({n: F.lit(i) for i, n in enumerate(names)})
+    items = spark.createDataFrame([(1, "nowhere to be found")], "item_id int, text string")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    for result in (score_quality(rows, labels), remove_repeated_passages(rows), clean_documents(rows, items), one_of_each_group(rows)):
+        assert [tuple(r) for r in result.select(names).collect()] == [tuple(range(len(names)))] * 2
+
+
+def test_items_without_id_and_of_several_lengths(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    passage = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    items = spark.createDataFrame([(7, passage(0, 18)), (7, passage(2, 5)), (7, passage(4, 7)), (None, passage(20, 24))], "item_id int, text string")
+    found = contaminated_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), items, 10).first()
+    assert (found.n_hit, found["items"]) == (22, ["7"])
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([], "item_id int, text string")
     for result in (near_duplicate_groups(empty), contaminated_documents(empty, items), scan_licenses(empty), remove_repeated_passages(empty), fingerprint_documents(empty)):
