@@ -19,3 +19,9 @@ def person_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     star = star_from_source(spark, source_dir)
     persons = identity.resolve_persons(star.dim_customer)
     return identity.person_sales_summary(sales_mart(star), star.dim_customer, persons)
+
+
+def customer_purchase_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of consecutive months in which a person bought something."""
+    star = star_from_source(spark, source_dir)
+    return identity.purchase_streaks(star, identity.resolve_persons(star.dim_customer))

@@ -7,11 +7,13 @@ code match; a person is a connected component of those links.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.components import min_label_components, with_component_size
 from starmart.operators.ranking import add_global_rank, desc
+from starmart.plans.mart import dated_fact
+from starmart.plans.star import Star
 
 # Unicode white space at either end, for Java regular expressions.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -67,3 +69,26 @@ def person_sales_summary(mart: DataFrame, dim_customer: DataFrame, persons: Data
         "person_key", "customer_keys", "orders_count", "total_purchase_amount", F.coalesce("files", F.lit(0)).alias("files")
     )
     return add_global_rank(people, [desc("total_purchase_amount"), desc("orders_count")], "person_spend_rank")
+
+
+def purchase_streaks(star: Star, persons: DataFrame) -> DataFrame:
+    """Per person, the runs of consecutive months with purchases, and the months without any before each run.
+
+    Sales are first rolled up per person and month, so a person's window holds at most one row per calendar month.
+    """
+    month = F.expr("date_key div 10000 * 12 + date_key div 100 % 100 - 1").cast("int")
+    per_key = dated_fact(star).groupBy("customer_key", month.alias("month")).agg(F.count(F.lit(1)).alias("orders"), F.sum("sale_total_price").alias("revenue"))
+    active = per_key.join(persons.select("customer_key", "person_key"), "customer_key").groupBy("person_key", "month").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    # Consecutive months keep the same distance from their place among the person's months.
+    run = F.col("month") - F.row_number().over(Window.partitionBy("person_key").orderBy("month"))
+    streaks = active.withColumn("run", run).groupBy("person_key", "run").agg(
+        F.min("month").alias("first"), F.max("month").alias("last"), F.sum("orders").alias("orders_count"), F.sum("revenue").cast("decimal(24,2)").alias("total_revenue")
+    )
+    before = F.lag("last").over(Window.partitionBy("person_key").orderBy("first"))
+    day = lambda m: F.make_date(F.floor(F.col(m) / 12).cast("int"), F.col(m) % 12 + 1, F.lit(1))
+    return streaks.select(
+        "person_key", day("first").alias("streak_start"), day("last").alias("streak_end"), (F.col("last") - F.col("first") + 1).alias("months"),
+        "orders_count", "total_revenue", (F.col("first") - before - 1).alias("gap_months"),
+    )

@@ -7,10 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.jobs import erasure
+from starmart.jobs import corrections, erasure, history
 from starmart.jobs.common import mock_sales
 from starmart.jobs.loading import RAW_TABLE
-from starmart.jobs.refresh import typed_raw
+from starmart.jobs.refresh import REFRESH_TABLES, refresh, typed_raw
 from starmart.operators.audit import content_digests
 from starmart.operators.changes import changed_rows
 from starmart.schema import RAW_SCHEMA
@@ -93,3 +93,16 @@ def test_erased_customers_leave_no_personal_data_behind(spark, sf0001, tmp_path)
     assert wh.table("analytics", "customer_sales_report").where(F.lower(F.trim("customer_email")) == email.strip().lower()).isEmpty()
     kept = [c for c in raw.columns if not c.startswith("customer_") or c == "customer_country"]
     assert _rows(wh.table("raw", RAW_TABLE).select(kept)) == _rows(raw.select(kept))
+
+
+def test_corrected_files_give_the_same_tables_as_a_full_refresh(spark, sf0001, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    contents = lambda: {r.table_name: (r.rows_count, r.digest) for r in content_digests({t: wh.table(*t.split(".")) for t in REFRESH_TABLES}).collect()}
+    refresh(spark, typed_raw(history.corrected_sales(spark, sf0001)), wh)
+    rebuilt = contents()
+    refresh(spark, typed_raw(mock_sales(spark, sf0001)), wh)
+    assert contents() != rebuilt
+    for _ in range(2):  # applying the files again changes nothing
+        corrections.apply_corrected_files(spark, typed_raw(history.resent_sales(spark, sf0001)), wh)
+        assert contents() == rebuilt
+    assert corrections.report_figures(wh).count() == sum(n for t, (n, _) in rebuilt.items() if t.startswith("analytics."))

@@ -94,3 +94,28 @@ def test_person_summary_matches_python(spark, sample):
         assert (g.customer_keys, g.orders_count, g.total_purchase_amount) == (len(v["keys"]), v["orders"], v["total"])
         assert g.files == len({file_of[k] for k in v["keys"]})
         assert g.person_spend_rank == 1 + sum(1 for w in agg.values() if order(w) < order(v))
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_purchase_streaks_match_a_walk_over_each_persons_months(spark, sample):
+    source = f"{data_root()}/{sample}"
+    star = star_from_source(spark, source)
+    person = {r.customer_key: r.person_key for r in identity.customer_identity_resolution(spark, source).collect()}
+    months = {}
+    for r in sales_mart(star).select("customer_key", "year", "month", "sale_total_price").collect():
+        months.setdefault(person[r.customer_key], {}).setdefault(r.year * 12 + r.month - 1, []).append(r.sale_total_price)
+    want = []
+    for key, active in months.items():
+        streaks = []
+        for m in sorted(active):
+            if not streaks or m != streaks[-1][-1] + 1:
+                streaks.append([])
+            streaks[-1].append(m)
+        for before, streak in zip([None, *streaks], streaks):
+            totals = [t for m in streak for t in active[m]]
+            priced = [t for t in totals if t is not None]
+            gap = streak[0] - before[-1] - 1 if before else None
+            want.append((key, streak[0], streak[-1], len(streak), len(totals), sum(priced, Decimal(0)) if priced else None, gap))
+    index = lambda d: d.year * 12 + d.month - 1
+    got = [(r.person_key, index(r.streak_start), index(r.streak_end), *tuple(r)[3:]) for r in identity.customer_purchase_streaks(spark, source).collect()]
+    assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
