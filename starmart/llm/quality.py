@@ -152,7 +152,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, host: str = "source",
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema)
     path_of_judged = scratch_dir(own.sparkSession, "quality")
     # Every text is judged once; the sites then read only the column of evidence.
-    own.mapInArrow(run, f"{fields}, evidence double").write.parquet(path_of_judged)
+    own.mapInArrow(run, f"{fields}, evidence double").write.option("compression", "zstd").parquet(path_of_judged)
     judged = own.sparkSession.read.parquet(path_of_judged)
     sites = _posteriors(judged.select(host, path, F.col("evidence").alias("good")), host, path).checkpoint()
     if sites.count() <= SENT_SITES:
