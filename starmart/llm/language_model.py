@@ -1,9 +1,9 @@
 """Log-probabilities of texts under a language model with causal self-attention.
 
 Every word of a text is spelled in subword ids. The probability of each id comes from a causal
-self-attention layer over the ids before it, which shifts the odds that the id's neighbour counts
-give. Ids are leaves of a binary tree, so that a probability takes a dozen decisions and not a sum
-over all ids. Its first decision is whether a new word begins; it belongs to the word that ends
+self-attention layer over the ids before it, which shifts the shares that the id's neighbour counts
+give. Ids stand in groups, so that a probability is a choice of the group and one within it, not a
+sum over all ids. The groups tell whether a new word begins; that part belongs to the word that ends
 there, so spelled words have probabilities that sum to one and are mixed with the words' shares.
 
 All counts and the layer's weights come from the whole training part of the corpus: in each round
@@ -15,11 +15,14 @@ and each id in the second half is scored, once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +30,19 @@ from starmart.llm.byte_bpe import PATTERN
 from starmart.llm.words import NOT_SPACE, blocks, hash_spans, text_buffer, word_places
 from starmart.session import checkpoint_root
 
-#: Least share of all tokens for a word with a share of its own; so there are 1 / FREQUENT such words at most.
+#: Least share of all tokens for a word whose count is sent to all tasks, 1 / FREQUENT words at most; the others' are joined.
 FREQUENT = 3e-7
 #: Subword ids in use, scored ids of a window, and width of the layer.
 SUBWORDS, STEP, WIDTH = 2048, 16, 16
+#: Ids of a group; near the root of their number, so that both choices are among few.
+GROUP = 48
 #: Sixteenths of the training texts up to which each round goes; early means are taken often, while weights differ most.
-ROUNDS = (1, 4, 16)
-#: Part of the spelled words in the mixture with the words' shares.
-SPELLED = 0.8
+#: The last sixteenth tells, before its own round, how much the spelled words count in the mixture.
+ROUNDS = (1, 4, 15, 16)
+#: Parts of the spelled words in the mixture that are tried.
+PARTS = np.arange(1, 20) / 20
+_SCALE = np.float32(WIDTH**-0.5)
 _STOP, _BEGIN, _PAD = SUBWORDS, SUBWORDS + 1, SUBWORDS + 2
-_DEPTH = SUBWORDS.bit_length()
 _END = np.uint64(0)  # stands for the end of a text among the words' hashes
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
@@ -65,29 +71,28 @@ class Speller:
         return words, first + np.arange(len(first)), ids, at
 
 
-class Tree:
-    """Path of each id: numbers of the decisions, and 1 or -1 for the branch taken."""
+class Groups:
+    """Ids in groups of equal size, so that a probability takes a choice of the group and one within it.
+
+    No group holds both ids that begin words and ids that go on with one.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         new = np.zeros(SUBWORDS + 1, bool)
         new[[rank for token, rank in ranks.items() if rank < SUBWORDS and token[:1] == b" "] + [_STOP]] = True
-        leaf = np.where(new, np.cumsum(new) - 1 + (1 << _DEPTH - 1), np.cumsum(~new) - 1)
-        levels = np.arange(_DEPTH)
-        self.leaf = leaf
-        self.nodes = (1 << levels) + (leaf[:, None] >> _DEPTH - levels)
-        self.signs = ((leaf[:, None] >> _DEPTH - 1 - levels & 1) * 2 - 1).astype(np.float32)
-
-    def odds(self, pairs: np.ndarray) -> np.ndarray:
-        """Log odds of each decision after each id, from the counts of neighbours (before, after)."""
+        going = -(-int((~new).sum()) // GROUP)
+        slot = np.where(new, np.cumsum(new) - 1 + going * GROUP, np.cumsum(~new) - 1)
+        self.slot, self.going, self.size = slot, going, int(slot.max()) // GROUP + 1
+
+    def shares(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log shares of the groups after each id, and of the ids in each group after it, from the counts of neighbours (before, after)."""
         alone = pairs.sum(axis=0) + 0.5
-        shares = np.zeros((len(pairs), 1 << _DEPTH), np.float32)
-        shares[:, self.leaf] = (pairs + 5 * alone / alone.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)
-        found = np.zeros_like(shares)
-        for level in reversed(range(_DEPTH)):
-            halves = shares.reshape(len(pairs), -1, 2)
-            found[:, 1 << level : 2 << level] = np.log(halves[:, :, 1] + 1e-12) - np.log(halves[:, :, 0] + 1e-12)
-            shares = halves.sum(axis=2)
-        return found
+        found = np.zeros((len(pairs), self.size * GROUP), np.float32)
+        found[:, self.slot] = (pairs + 5 * alone / alone.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)
+        found = found.reshape(len(pairs), self.size, GROUP)
+        groups = found.sum(axis=2)
+        found /= groups[:, :, None]
+        return np.log(groups), np.log(np.maximum(found, np.float32(1e-30)), out=found).transpose(1, 0, 2).copy()
 
 
 def windows(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,35 +111,63 @@ def windows(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class Attention:
     """One layer of causal self-attention over subword ids, on top of the ids' neighbour counts."""
 
-    def __init__(self, tree: Tree, odds: np.ndarray) -> None:
+    def __init__(self, groups: Groups, pairs: np.ndarray) -> None:
         draw = np.random.default_rng(5)
         normal = lambda *shape: (draw.standard_normal(shape) * WIDTH**-0.5).astype(np.float32)
-        self.tree, self.odds = tree, odds
-        self.weights = [normal(SUBWORDS + 3, WIDTH), normal(2 * STEP, WIDTH) * np.float32(0.3), *(normal(WIDTH, WIDTH) for _ in range(3)), np.zeros((1 << _DEPTH, WIDTH), np.float32)]
+        self.groups, (self.group_shares, self.id_shares) = groups, groups.shares(pairs)
+        self.weights = [normal(SUBWORDS + 3, WIDTH), normal(2 * STEP, WIDTH) * np.float32(0.3), *(normal(WIDTH, WIDTH) for _ in range(3))]
+        self.weights += [np.zeros((groups.size, WIDTH), np.float32), np.zeros((groups.size, GROUP, WIDTH), np.float32)]
         # The second half of a window asks; it sees the first half and itself, up to the id asked for.
         self.hidden = np.where(np.arange(2 * STEP) > np.arange(STEP)[:, None] + STEP, -1e9, 0).astype(np.float32)
 
     def forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
         """What attention finds for each id in the second half of the windows, and what led there."""
-        ids, places, query, key, value, _ = self.weights
+        ids, places, query, key, value, *_ = self.weights
         x = ids[seen] + places
         flat = x.reshape(-1, WIDTH)
-        q, k, v = (x[:, STEP:].reshape(-1, WIDTH) @ query).reshape(-1, STEP, WIDTH), (flat @ key).reshape(x.shape), (flat @ value).reshape(x.shape)
-        score = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
+        q, k, v = (x[:, STEP:].reshape(-1, WIDTH) @ (query * _SCALE)).reshape(-1, STEP, WIDTH), (flat @ key).reshape(x.shape), (flat @ value).reshape(x.shape)
+        score = q @ k.transpose(0, 2, 1)
         score += self.hidden
         score += np.where(seen == _PAD, np.float32(-1e9), np.float32(0))[:, None, :]
-        weight = np.exp(score - score.max(axis=2, keepdims=True))
+        weight = _exp(score)
         weight /= weight.sum(axis=2, keepdims=True)
         return weight @ v, weight, v, k, q, x
 
-    def decide(self, mixed: np.ndarray, before: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log odds of the branches taken to each wanted id, numbers of the decisions, and their weights."""
-        nodes = self.tree.nodes[wanted]
-        out = self.weights[-1][nodes]
-        odds = (out @ mixed[:, :, None])[:, :, 0]
-        odds += self.odds.ravel()[nodes + (before.astype(np.int64) << _DEPTH)[:, None]]
-        odds *= self.tree.signs[wanted]
-        return odds, nodes, out
+    def choose(self, mixed: np.ndarray, before: np.ndarray, wanted: np.ndarray, slopes: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability that a word begins or goes on, as it does at each wanted id, and of the id given that.
+
+        With slopes (of mixed, the groups' weights and the ids'), adds those of the negative log probability of all ids.
+        """
+        group, place = np.divmod(self.groups.slot[wanted], GROUP)
+        order = np.argsort(group.astype(np.uint16), kind="stable")
+        mixed, before, group, place = mixed[order], before[order], group[order], place[order]
+        rows, going = np.arange(len(order)), self.groups.going
+        chance = _exp(mixed @ self.weights[-2].T + self.group_shares[before])
+        goes, begins = chance[:, :going].sum(axis=1), chance[:, going:].sum(axis=1)
+        side, every = np.where(group < going, goes, begins), goes + begins
+        turn, rest = np.log(side / every), np.log(chance[rows, group] / side)
+        if slopes:
+            chance /= every[:, None]
+            chance[rows, group] -= 1
+            slopes[1] += chance.T @ mixed
+            sorted_slope = chance @ self.weights[-2]
+        ends = np.searchsorted(group, np.arange(self.groups.size + 1))
+        for g in np.flatnonzero(np.diff(ends)).tolist():
+            part = slice(ends[g], ends[g + 1])
+            weights, asked = self.weights[-1][g], place[part]
+            chance = _exp(mixed[part] @ weights.T + self.id_shares[g][before[part]])
+            every, row = chance.sum(axis=1), rows[: len(asked)]
+            rest[part] += np.log(chance[row, asked] / every)
+            if slopes:
+                chance /= every[:, None]
+                chance[row, asked] -= 1
+                slopes[2][g] += chance.T @ mixed[part]
+                sorted_slope[part] += chance @ weights
+        if slopes:
+            slopes[0][order] = sorted_slope
+        back = np.empty_like(order)
+        back[order] = rows
+        return turn[back], rest[back]
 
     def train(self, ids: np.ndarray, bounds: np.ndarray, moments: list[tuple[np.ndarray, np.ndarray]], step: int, rate: float, size: int = 256) -> int:
         """Fits the weights with Adam to each id of the texts, once; returns the number of steps up to now."""
@@ -146,19 +179,20 @@ class Attention:
             mixed, weight, v, k, q, x = self.forward(now)
             inside = asked >= 0
             wanted = ids[asked[inside]]
-            odds, nodes, out = self.decide(mixed[inside], now[:, STEP:][inside], wanted)
-            d = -self.tree.signs[wanted] / (1 + np.exp(np.minimum(odds, 80))) / np.float32(len(wanted))
+            found = [np.empty((len(wanted), WIDTH), np.float32), np.zeros_like(self.weights[-2]), np.zeros_like(self.weights[-1])]
+            self.choose(mixed[inside], now[:, STEP:][inside], wanted, found)
+            d_found, d_groups, d_ids = (slope / np.float32(len(wanted)) for slope in found)
             d_mixed = np.zeros_like(mixed)
-            d_mixed[inside] = (d[:, None, :] @ out)[:, 0]
-            d_out = _gathered(nodes, d[:, :, None] * mixed[inside][:, None, :], 1 << _DEPTH)
-            d_weight = d_mixed @ v.transpose(0, 2, 1)
-            d_score = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-            d_v, d_k, d_q = weight.transpose(0, 2, 1) @ d_mixed, d_score.transpose(0, 2, 1) @ q, d_score @ k
-            _, _, query, key, value, _ = self.weights
+            d_mixed[inside] = d_found
+            d_score = d_mixed @ v.transpose(0, 2, 1)
+            d_score -= (d_mixed * mixed).sum(axis=2, keepdims=True)
+            d_score *= weight
+            d_v, d_k, d_q = weight.transpose(0, 2, 1) @ d_mixed, d_score.transpose(0, 2, 1) @ q, d_score @ k * _SCALE
+            _, _, query, key, value, *_ = self.weights
             d_x = d_v @ value.T + d_k @ key.T
             d_x[:, STEP:] += d_q @ query.T
             flat = lambda a: a.reshape(-1, WIDTH)
-            slopes = [_gathered(now, d_x, SUBWORDS + 3), d_x.sum(axis=0), flat(x[:, STEP:]).T @ flat(d_q), flat(x).T @ flat(d_k), flat(x).T @ flat(d_v), d_out]
+            slopes = [_gathered(now, d_x, SUBWORDS + 3), d_x.sum(axis=0), flat(x[:, STEP:]).T @ flat(d_q), flat(x).T @ flat(d_k), flat(x).T @ flat(d_v), d_groups, d_ids]
             for part, slope, (mean, square) in zip(self.weights, slopes, moments, strict=True):
                 mean += np.float32(0.1) * (slope - mean)
                 square += np.float32(0.01) * (slope * slope - square)
@@ -173,13 +207,19 @@ class Attention:
         for i in range(0, len(seen), size):
             now, asked = seen[i : i + size], place[i : i + size]
             inside = asked >= 0
-            odds = self.decide(self.forward(now)[0][inside], now[:, STEP:][inside], ids[asked[inside]])[0]
-            found = -np.log1p(np.exp(np.minimum(-odds, 80)))
-            turn[done : done + len(found)], rest[done : done + len(found)] = found[:, 0], found[:, 1:].sum(axis=1)
-            done += len(found)
+            wanted = ids[asked[inside]]
+            part = slice(done, done + len(wanted))
+            turn[part], rest[part] = self.choose(self.forward(now)[0][inside], now[:, STEP:][inside], wanted)
+            done += len(wanted)
         return turn, rest
 
 
+def _exp(logs: np.ndarray) -> np.ndarray:
+    """Exponentials, in place, of logs held within what a 32-bit number can show."""
+    np.clip(logs, np.float32(-80), np.float32(80), out=logs)
+    return np.exp(logs, out=logs)
+
+
 def _gathered(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """Sums of the values (vectors of the layer's width) of each of n rows."""
     places = (rows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
@@ -205,70 +245,136 @@ def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return words[new], np.add.reduceat(counts, new)
 
 
+@dataclass
+class Tally:
+    """Counts over all training texts, and those without the last sixteenth of them (early)."""
+
+    words: np.ndarray  # ascending hashes of frequent words, then one that no word has
+    counts: np.ndarray
+    early: np.ndarray
+    pairs: np.ndarray  # (id before, id after)
+    early_pairs: np.ndarray
+
+    def find(self, words: np.ndarray, early: bool = False) -> np.ndarray:
+        """Count of each word; 0 for those that are not frequent."""
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, (self.early if early else self.counts)[place], 0)
+
+
+def sixteenth() -> Column:
+    """Which sixteenth of the texts (doc_id, text) a row belongs to, by its content."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS[-1]))
+
+
 def count_training(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """pair, word and n: how often each word (its hash) and, where pair is true, each two neighbouring ids occur in all texts.
+    """pair, word, n and early: how often each word (its hash) and, where pair is true, each two neighbouring ids occur in all texts.
 
-    A pair's word is the first id times SUBWORDS + 1, plus the second.
+    A pair's word is the first id times SUBWORDS + 1, plus the second. early leaves out the last sixteenth of the texts.
     """
     sent = texts.sparkSession.sparkContext.broadcast(ranks)
 
-    def batch(pair: bool, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), pair)), pa.array(words.view(np.int64)), pa.array(counts)], ["pair", "word", "n"])
+    def batch(pair: bool, late: bool, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(np.full(len(words), pair)), pa.array(np.full(len(words), late)), pa.array(words.view(np.int64)), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, ["pair", "late", "word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller = Speller(sent.value)
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        pairs = np.zeros((SUBWORDS + 3) * (SUBWORDS + 1), np.int64)
+        held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
+        pairs = np.zeros((2, (SUBWORDS + 3) * (SUBWORDS + 1)), np.int64)
         for block in blocks(batches):
-            words, first, ids, at = speller.split(block.column("text"))
-            held.append(np.unique(words, return_counts=True))
-            before = np.concatenate([[_BEGIN], ids[:-1]])
-            before[at[first[:-1]]] = _BEGIN
-            found, counts = np.unique(before * (SUBWORDS + 1) + ids, return_counts=True)
-            pairs[found] += counts
-            if sum(len(w) for w, _ in held) > 2_000_000:
-                held = [_merged(held)]
-                if len(held[0][0]) > 1_000_000:
-                    yield batch(False, *held.pop())
-        if held:
-            yield batch(False, *_merged(held))
-        found = np.flatnonzero(pairs)
-        yield batch(True, found, pairs[found])
-
-    return texts.select("text").mapInArrow(run, "pair boolean, word bigint, n bigint").groupBy("pair", "word").agg(F.sum("n").alias("n"))
-
-
-def fit(texts: DataFrame, ranks: dict[bytes, int], pairs: np.ndarray) -> tuple[Attention, int]:
-    """The layer fitted to all texts (doc_id, text), each taken once, and the number of ids it was fitted to."""
-    context = texts.sparkSession.sparkContext
-    model, fitted, done = Attention(Tree(ranks), Tree(ranks).odds(pairs)), 0, 0
-    sent = context.broadcast((ranks, model))
-    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS[-1]))
-
-    def trained(weights: Broadcast, rate: float):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ranks, model = sent.value
-            speller, step, n = Speller(ranks), 0, 0
-            model.weights = [part.copy() for part in weights.value]
-            moments = [(np.zeros_like(part), np.zeros_like(part)) for part in model.weights]
-            for block in blocks(batches, limit=1 << 20):
-                _, first, ids, at = speller.split(block.column("text"))
-                step, n = model.train(ids, at[first], moments, step, rate), n + len(ids)
-            if n:
-                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([np.concatenate([part.ravel() for part in model.weights]).tobytes()])], ["n", "weights"])
-
-        return run
+            for late, lists in held.items():
+                words, first, ids, at = speller.split(block.filter(pc.equal(block.column("late"), late)).column("text"))
+                lists.append(np.unique(words, return_counts=True))
+                before = np.concatenate([[_BEGIN], ids[:-1]])[: len(ids)]
+                before[at[first[:-1]]] = _BEGIN
+                found, counts = np.unique(before * (SUBWORDS + 1) + ids, return_counts=True)
+                pairs[int(late), found] += counts
+                if sum(len(w) for w, _ in lists) > 2_000_000:
+                    lists[:] = [_merged(lists)]
+                    if len(lists[0][0]) > 1_000_000:
+                        yield batch(False, late, *lists.pop())
+        for late, lists in held.items():
+            if lists:
+                yield batch(False, late, *_merged(lists))
+            found = np.flatnonzero(pairs[int(late)])
+            yield batch(True, late, found, pairs[int(late), found])
+
+    split = texts.select("text", (sixteenth() >= ROUNDS[-2]).alias("late"))
+    counted = split.mapInArrow(run, "pair boolean, late boolean, word bigint, n bigint")
+    return counted.groupBy("pair", "word").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("late"), 0).otherwise(F.col("n"))).alias("early"))
+
+
+def gather(tally: DataFrame, least: float) -> Tally:
+    """All pairs of count_training's result, at most SUBWORDS + 3 squared, and the words that occur at least that often."""
+    frequent = tally.where(~F.col("pair") & (F.col("n") >= least)).toArrow()
+    hashes = frequent.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    counts = (np.append(frequent.column(name).to_numpy()[order], 0) for name in ("n", "early"))
+    found = tally.where("pair").toArrow()
+    pairs = np.zeros((2, (SUBWORDS + 3) * (SUBWORDS + 1)), np.float32)
+    pairs[:, found.column("word").to_numpy()] = [found.column(name).to_numpy() for name in ("n", "early")]
+    return Tally(np.append(hashes[order], ~_END), *counts, *pairs.reshape(2, SUBWORDS + 3, SUBWORDS + 1))
 
+
+def fit(texts: DataFrame, ranks: dict[bytes, int], tally: Tally) -> tuple[Attention, float, int]:
+    """The layer fitted to all texts (doc_id, text), each taken once, the part of spelled words, and the number of ids fitted to."""
+    context = texts.sparkSession.sparkContext
+    groups = Groups(ranks)
+    model, part, fitted, done = Attention(groups, tally.early_pairs), 0.5, 0, 0
     for upto in ROUNDS:
-        part = texts.where((share >= done) & (share < upto)).select("text").coalesce(context.defaultParallelism)
-        rate = 0.005 * (1 - 0.8 * done / ROUNDS[-1])
-        found = part.mapInArrow(trained(context.broadcast(model.weights), rate), "n bigint, weights binary").collect()
+        rows = texts.where((sixteenth() >= done) & (sixteenth() < upto)).select("text").coalesce(context.defaultParallelism)
+        if upto == ROUNDS[-1]:
+            part = spelled_part(rows, ranks, model, tally)
+            weights, model = model.weights, Attention(groups, tally.pairs)
+            model.weights = weights
+        found = _trained(rows, ranks, model, 0.005 * (1 - 0.8 * done / ROUNDS[-1])).collect()
         if found:
             mean = np.average([np.frombuffer(row.weights, np.float32) for row in found], axis=0, weights=[row.n for row in found]).astype(np.float32)
             cuts = np.cumsum([part.size for part in model.weights])[:-1]
             model.weights = [new.reshape(old.shape) for new, old in zip(np.split(mean, cuts), model.weights, strict=True)]
         fitted, done = fitted + sum(row.n for row in found), upto
-    return model, fitted
+    return model, part, fitted
+
+
+def _trained(texts: DataFrame, ranks: dict[bytes, int], model: Attention, rate: float) -> DataFrame:
+    """Each partition's weights after its texts, and the number of their ids."""
+    sent = texts.sparkSession.sparkContext.broadcast((ranks, model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, start = sent.value
+        speller, model, step, n = Speller(ranks), copy(start), 0, 0
+        model.weights = [part.copy() for part in start.weights]
+        moments = [(np.zeros_like(part), np.zeros_like(part)) for part in model.weights]
+        for block in blocks(batches, limit=1 << 20):
+            _, first, ids, at = speller.split(block.column("text"))
+            step, n = model.train(ids, at[first], moments, step, rate), n + len(ids)
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([np.concatenate([part.ravel() for part in model.weights]).tobytes()])], ["n", "weights"])
+
+    return texts.mapInArrow(run, "n bigint, weights binary")
+
+
+def spelled_part(texts: DataFrame, ranks: dict[bytes, int], model: Attention, tally: Tally) -> float:
+    """The one of PARTS that makes texts most probable which neither the layer nor the early counts have seen; 0.5 without texts."""
+    sent = texts.sparkSession.sparkContext.broadcast((ranks, model, tally))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, model, tally = sent.value
+        speller, every = Speller(ranks), max(1, tally.early.sum())
+        for block in blocks(batches, limit=1 << 20):
+            words, first, ids, at = speller.split(block.column("text"))
+            spelled, shares = word_logs(model, ids, at, first), tally.find(words, early=True) / every
+            sums = [mixture(part, spelled, shares).sum() for part in PARTS]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(PARTS))), pa.array(sums)], ["part", "score"])
+
+    best = texts.mapInArrow(run, "part bigint, score double").groupBy("part").agg(F.sum("score").alias("score")).orderBy(F.desc("score"), "part").first()
+    return float(PARTS[best.part]) if best else 0.5
+
+
+def mixture(part: float, spelled: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Log probability of each word from the log probability of its spelling and its share of all words."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(part) + spelled, np.log((1 - part) * shares))
 
 
 def score_texts(documents: DataFrame, training: Column, ranks: dict[bytes, int]) -> DataFrame:
@@ -288,44 +394,42 @@ def score_texts(documents: DataFrame, training: Column, ranks: dict[bytes, int])
     tally = count_training(learned, ranks).checkpoint()
     counts = tally.where("not pair").select("word", "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    found = tally.where("pair").select("word", "n").toArrow()
-    pairs = np.zeros((SUBWORDS + 3) * (SUBWORDS + 1), np.float32)
-    pairs[found.column("word").to_numpy()] = found.column("n").to_numpy()
-    model, _ = fit(learned, ranks, pairs.reshape(SUBWORDS + 3, SUBWORDS + 1))
-    frequent = counts.where(F.col("n") >= max(2.0, FREQUENT * total)).toArrow()
-    hashes, n = frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
-    order = np.argsort(hashes)
-    sent = spark.sparkContext.broadcast((ranks, np.append(hashes[order], ~_END), np.append(n[order], 0), model))
+    frequent = gather(tally, max(2.0, FREQUENT * total))
+    model, part, _ = fit(learned, ranks, frequent)
+    sent = spark.sparkContext.broadcast((ranks, model, frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, frequent, n, model = sent.value
-        speller, every = Speller(ranks), max(1, n.sum())
+        ranks, model, frequent = sent.value
+        speller = Speller(ranks)
         row = TaskContext.get().partitionId() << 33
         for block in blocks(batches, limit=1 << 20):
             words, first, ids, at = speller.split(block.column("text"))
-            place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-            counts = np.where(frequent[place] == words, n[place], 0)
+            counts, spelled = frequent.find(words), word_logs(model, ids, at, first).astype(np.float64)
             known = counts > 0
-            with np.errstate(divide="ignore"):
-                share = np.log((1 - SPELLED) * counts / every)
-            score = np.logaddexp(np.log(SPELLED) + word_logs(model, ids, at, first), share) / np.log(10)
+            score = np.where(known, mixture(part, spelled, counts / max(1, total)), 0) / np.log(10)
+            base = np.where(known, np.log10(counts + 0.1), 0)
             sums = lambda values: np.add.reduceat(values, first[:-1])
             cold = np.flatnonzero(~known)
-            others = pa.ListArray.from_arrays(np.searchsorted(cold, first).astype(np.int32), pa.array(words[cold].view(np.int64)))
+            listed = lambda values: pa.ListArray.from_arrays(np.searchsorted(cold, first).astype(np.int32), pa.array(values[cold]))
             columns = [pa.array(row + np.arange(len(block))), block.column("doc_id"), block.column("training"), pa.array(np.diff(first))]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(sums(known.astype(np.int64))), pa.array(sums(np.where(known, np.log10(counts + 0.1), 0))), pa.array(sums(score)), others],
-                ["row", "doc_id", "training", "n_tokens", "n_frequent", "base", "score", "others"],
+                [*columns, pa.array(sums(known.astype(np.int64))), pa.array(sums(base)), pa.array(sums(score)), listed(words.view(np.int64)), listed(spelled)],
+                ["row", "doc_id", "training", "n_tokens", "n_frequent", "base", "score", "others", "spelled"],
             )
             row += len(block)
 
-    schema = "row bigint, doc_id bigint, training boolean, n_tokens bigint, n_frequent bigint, base double, score double, others array<bigint>"
+    schema = "row bigint, doc_id bigint, training boolean, n_tokens bigint, n_frequent bigint, base double, score double, others array<bigint>, spelled array<double>"
     scored = rows.mapInArrow(run, schema).checkpoint()
-    others = scored.select("row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("row")
-    found = others.agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_base"))
+    # Words that are not frequent get their counts from a join, and the same two sums.
+    spelled, share = F.col("spelled") + F.lit(float(np.log(part))), F.log(F.col("n") * F.lit((1 - part) / max(1, total)))
+    mixed = F.when(F.col("n").isNull(), spelled).otherwise(F.greatest(spelled, share) + F.log1p(F.exp(-F.abs(spelled - share))))
+    others = scored.select("row", F.explode(F.arrays_zip(F.col("others").alias("word"), F.col("spelled").alias("spelled"))).alias("other")).select("row", "other.*")
+    found = others.join(counts, "word", "left").groupBy("row").agg(
+        F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_base"), F.sum(mixed / F.lit(float(np.log(10)))).alias("rare_score")
+    )
     zero = F.lit(0)
     base = F.col("base") + F.coalesce("rare_base", zero) - F.col("n_tokens") * F.log10(F.lit(total + 0.1 * (distinct + 1)))
     return scored.join(found, "row", "left").select(
         "doc_id", "training", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", zero)).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"), "score",
+        F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"), (F.col("score") + F.coalesce("rare_score", zero)).alias("score"),
     )

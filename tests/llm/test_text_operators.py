@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from starmart.llm import byte_bpe, token_counts
 from starmart.llm.decontamination import clean_documents, contaminated_documents
 from starmart.llm.fingerprints import fingerprint_documents, signatures, similar_pairs
-from starmart.llm.language_model import count_training, fit, score_texts
+from starmart.llm.language_model import count_training, fit, gather, score_texts
 from starmart.llm.licenses import scan_licenses
 from starmart.llm import line_dedup
 from starmart.llm.line_dedup import common_lines, patience_blocks, remove_repeated_passages
@@ -234,9 +234,10 @@ def test_language_model_tells_frequent_words_in_order_from_shuffled_ones(spark):
 def test_language_model_learns_from_every_training_text(spark):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = spark.range(7_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
-    counts = {r.pair: r.n for r in count_training(texts, ranks).groupBy("pair").agg(F.sum("n").alias("n")).collect()}
+    tally = count_training(texts, ranks).cache()
+    counts = {r.pair: r.n for r in tally.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
     assert counts == {False: 21_000, True: 21_000}
-    assert fit(texts, ranks, np.ones((2051, 2049), np.float32))[1] == 21_000
+    assert fit(texts, ranks, gather(tally, 2))[2] == 21_000
 
 
 def test_url_rules_and_model(spark):
