@@ -15,14 +15,13 @@ and each id in the second half is scored, once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -252,7 +251,8 @@ class Tally:
     words: np.ndarray  # ascending hashes of frequent words, then one that no word has
     counts: np.ndarray
     early: np.ndarray
-    pairs: np.ndarray  # (id before, id after)
+    pairs: np.ndarray  # numbers of neighbouring ids, as count_training gives them
+    pair_counts: np.ndarray
     early_pairs: np.ndarray
 
     def find(self, words: np.ndarray, early: bool = False) -> np.ndarray:
@@ -260,6 +260,12 @@ class Tally:
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[place] == words, (self.early if early else self.counts)[place], 0)
 
+    def layer(self, ranks: dict[bytes, int], early: bool = False) -> Attention:
+        """A layer over the neighbour counts, with weights to start from."""
+        table = np.zeros((SUBWORDS + 3) * (SUBWORDS + 1), np.float32)
+        table[self.pairs] = self.early_pairs if early else self.pair_counts
+        return Attention(Groups(ranks), table.reshape(SUBWORDS + 3, SUBWORDS + 1))
+
 
 def sixteenth() -> Column:
     """Which sixteenth of the texts (doc_id, text) a row belongs to, by its content."""
@@ -283,9 +289,12 @@ def count_training(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         pairs = np.zeros((2, (SUBWORDS + 3) * (SUBWORDS + 1)), np.int64)
         for block in blocks(batches):
             for late, lists in held.items():
-                words, first, ids, at = speller.split(block.filter(pc.equal(block.column("late"), late)).column("text"))
+                part = block.filter(pc.equal(block.column("late"), late))
+                if not part.num_rows:
+                    continue
+                words, first, ids, at = speller.split(part.column("text"))
                 lists.append(np.unique(words, return_counts=True))
-                before = np.concatenate([[_BEGIN], ids[:-1]])[: len(ids)]
+                before = np.concatenate([[_BEGIN], ids[:-1]])
                 before[at[first[:-1]]] = _BEGIN
                 found, counts = np.unique(before * (SUBWORDS + 1) + ids, return_counts=True)
                 pairs[int(late), found] += counts
@@ -311,39 +320,40 @@ def gather(tally: DataFrame, least: float) -> Tally:
     order = np.argsort(hashes)
     counts = (np.append(frequent.column(name).to_numpy()[order], 0) for name in ("n", "early"))
     found = tally.where("pair").toArrow()
-    pairs = np.zeros((2, (SUBWORDS + 3) * (SUBWORDS + 1)), np.float32)
-    pairs[:, found.column("word").to_numpy()] = [found.column(name).to_numpy() for name in ("n", "early")]
-    return Tally(np.append(hashes[order], ~_END), *counts, *pairs.reshape(2, SUBWORDS + 3, SUBWORDS + 1))
+    pairs = (found.column(name).to_numpy() for name in ("word", "n", "early"))
+    return Tally(np.append(hashes[order], ~_END), *counts, *(values.astype(kind) for values, kind in zip(pairs, (np.int32, np.float32, np.float32), strict=True)))
+
 
+def fit(texts: DataFrame, sent: Broadcast) -> tuple[list[np.ndarray], float, int]:
+    """The layer's weights fitted to all texts (doc_id, text), each taken once, the part of spelled words, and the number of ids fitted to.
 
-def fit(texts: DataFrame, ranks: dict[bytes, int], tally: Tally) -> tuple[Attention, float, int]:
-    """The layer fitted to all texts (doc_id, text), each taken once, the part of spelled words, and the number of ids fitted to."""
+    sent holds the ranks and the Tally of the texts.
+    """
     context = texts.sparkSession.sparkContext
-    groups = Groups(ranks)
-    model, part, fitted, done = Attention(groups, tally.early_pairs), 0.5, 0, 0
+    ranks, tally = sent.value
+    weights, part, fitted, done = tally.layer(ranks).weights, 0.5, 0, 0
     for upto in ROUNDS:
         rows = texts.where((sixteenth() >= done) & (sixteenth() < upto)).select("text").coalesce(context.defaultParallelism)
-        if upto == ROUNDS[-1]:
-            part = spelled_part(rows, ranks, model, tally)
-            weights, model = model.weights, Attention(groups, tally.pairs)
-            model.weights = weights
-        found = _trained(rows, ranks, model, 0.005 * (1 - 0.8 * done / ROUNDS[-1])).collect()
+        now, last = context.broadcast(weights), upto == ROUNDS[-1]
+        if last:
+            part = _spelled_part(rows, sent, now)
+        found = _trained(rows, sent, now, 0.005 * (1 - 0.8 * done / ROUNDS[-1]), not last).collect()
         if found:
             mean = np.average([np.frombuffer(row.weights, np.float32) for row in found], axis=0, weights=[row.n for row in found]).astype(np.float32)
-            cuts = np.cumsum([part.size for part in model.weights])[:-1]
-            model.weights = [new.reshape(old.shape) for new, old in zip(np.split(mean, cuts), model.weights, strict=True)]
+            cuts = np.cumsum([old.size for old in weights])[:-1]
+            weights = [new.reshape(old.shape) for new, old in zip(np.split(mean, cuts), weights, strict=True)]
+        now.unpersist()
         fitted, done = fitted + sum(row.n for row in found), upto
-    return model, part, fitted
+    return weights, part, fitted
 
 
-def _trained(texts: DataFrame, ranks: dict[bytes, int], model: Attention, rate: float) -> DataFrame:
+def _trained(texts: DataFrame, sent: Broadcast, weights: Broadcast, rate: float, early: bool) -> DataFrame:
     """Each partition's weights after its texts, and the number of their ids."""
-    sent = texts.sparkSession.sparkContext.broadcast((ranks, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, start = sent.value
-        speller, model, step, n = Speller(ranks), copy(start), 0, 0
-        model.weights = [part.copy() for part in start.weights]
+        ranks, tally = sent.value
+        speller, model, step, n = Speller(ranks), tally.layer(ranks, early), 0, 0
+        model.weights = [part.copy() for part in weights.value]
         moments = [(np.zeros_like(part), np.zeros_like(part)) for part in model.weights]
         for block in blocks(batches, limit=1 << 20):
             _, first, ids, at = speller.split(block.column("text"))
@@ -354,13 +364,13 @@ def _trained(texts: DataFrame, ranks: dict[bytes, int], model: Attention, rate:
     return texts.mapInArrow(run, "n bigint, weights binary")
 
 
-def spelled_part(texts: DataFrame, ranks: dict[bytes, int], model: Attention, tally: Tally) -> float:
+def _spelled_part(texts: DataFrame, sent: Broadcast, weights: Broadcast) -> float:
     """The one of PARTS that makes texts most probable which neither the layer nor the early counts have seen; 0.5 without texts."""
-    sent = texts.sparkSession.sparkContext.broadcast((ranks, model, tally))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, model, tally = sent.value
-        speller, every = Speller(ranks), max(1, tally.early.sum())
+        ranks, tally = sent.value
+        speller, model, every = Speller(ranks), tally.layer(ranks, early=True), max(1, tally.early.sum())
+        model.weights = weights.value
         for block in blocks(batches, limit=1 << 20):
             words, first, ids, at = speller.split(block.column("text"))
             spelled, shares = word_logs(model, ids, at, first), tally.find(words, early=True) / every
@@ -389,18 +399,19 @@ def score_texts(documents: DataFrame, training: Column, ranks: dict[bytes, int])
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
+    ranks = {token: rank for token, rank in ranks.items() if rank < SUBWORDS}
     rows = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     learned = rows.where("training")
     tally = count_training(learned, ranks).checkpoint()
     counts = tally.where("not pair").select("word", "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = gather(tally, max(2.0, FREQUENT * total))
-    model, part, _ = fit(learned, ranks, frequent)
-    sent = spark.sparkContext.broadcast((ranks, model, frequent))
+    sent = spark.sparkContext.broadcast((ranks, gather(tally, max(2.0, FREQUENT * total))))
+    weights, part, _ = fit(learned, sent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, model, frequent = sent.value
-        speller = Speller(ranks)
+        ranks, frequent = sent.value
+        speller, model = Speller(ranks), frequent.layer(ranks)
+        model.weights = weights
         row = TaskContext.get().partitionId() << 33
         for block in blocks(batches, limit=1 << 20):
             words, first, ids, at = speller.split(block.column("text"))

@@ -237,7 +237,7 @@ def test_language_model_learns_from_every_training_text(spark):
     tally = count_training(texts, ranks).cache()
     counts = {r.pair: r.n for r in tally.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
     assert counts == {False: 21_000, True: 21_000}
-    assert fit(texts, ranks, gather(tally, 2))[2] == 21_000
+    assert fit(texts, spark.sparkContext.broadcast((ranks, gather(tally, 2))))[2] == 21_000
 
 
 def test_url_rules_and_model(spark):
