@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.common import star_from_source
+from starmart.jobs.common import keyed_sales, star_from_source
 from starmart.plans import identity
 from starmart.plans.mart import sales_mart
+from starmart.session import checkpoint_root
+from starmart.sources.tables import Warehouse
 
 
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,3 +27,18 @@ def customer_purchase_streaks(spark: SparkSession, source_dir: str) -> DataFrame
     """Runs of consecutive months in which a person bought something."""
     star = star_from_source(spark, source_dir)
     return identity.purchase_streaks(star, identity.resolve_persons(star.dim_customer))
+
+
+def person_master_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One contact record per person across all files."""
+    persons = identity.resolve_persons(star_from_source(spark, source_dir).dim_customer)
+    return identity.master_records(keyed_sales(spark, source_dir), persons)
+
+
+def anonymised_sales_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the sales for outside analysts as analytics.anonymised_sales: no buyer is alone with what is shown of them."""
+    checkpoint_root(spark)
+    star, wh = star_from_source(spark, source_dir), Warehouse(spark)
+    persons = identity.resolve_persons(star.dim_customer)
+    wh.write(identity.anonymised_sales(star, sales_mart(star), persons), "analytics", "anonymised_sales")
+    return wh.table("analytics", "anonymised_sales")

@@ -7,6 +7,8 @@ code match; a person is a connected component of those links.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,3 +94,64 @@ def purchase_streaks(star: Star, persons: DataFrame) -> DataFrame:
         "person_key", day("first").alias("streak_start"), day("last").alias("streak_end"), (F.col("last") - F.col("first") + 1).alias("months"),
         "orders_count", "total_revenue", (F.col("first") - before - 1).alias("gap_months"),
     )
+
+
+CONTACT_TEXTS = [
+    "customer_first_name", "customer_last_name", "customer_email", "customer_country", "customer_postal_code",
+    "customer_pet_type", "customer_pet_name", "customer_pet_breed",
+]
+
+
+def master_records(keyed: DataFrame, persons: DataFrame) -> DataFrame:
+    """One contact record per person, each field with the value of the latest sale that has one.
+
+    Of several values on that date the most frequent one is taken, then the smallest. Values are counted per
+    customer key before persons are looked up, so neither a busy customer nor a large person meets in one task.
+    """
+    text = lambda c: F.lower(F.trim(c)) if c == "customer_email" else F.trim(c)
+    entry = lambda name, number, value: F.struct(F.lit(name).alias("field"), number.cast("int").alias("number"), value.cast("string").alias("value"))
+    nothing = F.lit(None)
+    # The entry "sale" stands for the row itself, and so for the person's latest sale.
+    entries = [entry("sale", F.lit(0), nothing), entry("customer_age", F.col("customer_age"), nothing)] + [entry(c, nothing, text(c)) for c in CONTACT_TEXTS]
+    rows = keyed.select("customer_key", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("day"), F.explode(F.array(*entries)).alias("entry"))
+    rows = rows.select("customer_key", "day", "entry.*").where("number is not null or value != ''")
+    per_key = rows.groupBy("customer_key", "field", "number", "value", "day").agg(F.count(F.lit(1)).alias("n"))
+    counted = per_key.join(persons, "customer_key").groupBy("person_key", "person_size", "field", "number", "value", "day").agg(F.sum("n").alias("n"))
+    # Smallest first: dated before undated, the latest day, the most rows, the smallest value.
+    order = F.struct(F.col("day").isNull().alias("undated"), (-F.unix_date("day")).alias("age"), (-F.col("n")).alias("few"), "number", "value", "day")
+    best = lambda field: F.min(F.when(F.col("field") == field, order))
+    fields = ["sale", "customer_age", *CONTACT_TEXTS]
+    found = counted.groupBy("person_key", "person_size").agg(*(best(c).alias(c) for c in fields))
+    texts = {c: F.col(f"{c}.value").alias(c) for c in CONTACT_TEXTS}
+    return found.select(
+        "person_key", F.col("person_size").cast("bigint").alias("customer_keys"), F.col("sale.day").alias("last_sale_date"),
+        *(texts[c] for c in CONTACT_TEXTS[:3]), F.col("customer_age.number").alias("customer_age"), *(texts[c] for c in CONTACT_TEXTS[3:]),
+    )
+
+
+def release_levels(buyers: DataFrame, levels: list[list[str]], least: int) -> DataFrame:
+    """customer_key, level and the columns of the first level, for buyers who share what is shown with enough persons.
+
+    Each level shows the columns it names. Buyers whose group at a level has at least that many different
+    persons are released there, with the other columns NULL; the rest go on to the next level.
+    """
+    released = []
+    for number, shown in enumerate(levels, 1):
+        rows = buyers.withColumn("_group", F.struct(F.lit(number).alias("level"), *shown))
+        large = rows.groupBy("_group").agg(F.count_distinct("person_key").alias("_persons")).where(F.col("_persons") >= least)
+        rows = rows.join(large, "_group", "left").checkpoint()
+        values = [(F.col(c) if c in shown else F.lit(None).cast(buyers.schema[c].dataType)).alias(c) for c in levels[0]]
+        released.append(rows.where("_persons is not null").select("customer_key", F.lit(number).alias("level"), *values))
+        buyers = rows.where("_persons is null").select(buyers.columns)
+    return reduce(DataFrame.unionByName, released)
+
+
+def anonymised_sales(star: Star, mart: DataFrame, persons: DataFrame, least: int = 5) -> DataFrame:
+    """Mart rows without names and keys; every shown country, postal area and age covers at least that many persons."""
+    area, age = F.substring("customer_postal_code", 1, 2), (F.floor(F.col("customer_age") / 10) * 10).cast("int")
+    customers = star.dim_customer.select("customer_key", "customer_country", area.alias("postal_area"), age.alias("age_from"))
+    buyers = customers.join(dated_fact(star).select("customer_key").distinct(), "customer_key").join(persons.select("customer_key", "person_key"), "customer_key")
+    shown = release_levels(buyers, [["customer_country", "postal_area", "age_from"], ["customer_country", "age_from"], ["customer_country"], []], least)
+    return mart.drop("customer_country").join(shown, "customer_key").select(
+        "level", "customer_country", "postal_area", "age_from", "product_name", "product_category", "year", "month", "sale_quantity", "sale_total_price"
+    )
