@@ -14,6 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.ranking import add_global_rank, asc
+from starmart.session import stored
+
 CHAIN = 3
 #: Common words of English, French, German and Spanish.
 ANCHORS = (
@@ -24,8 +27,8 @@ ANCHORS = (
 ).split()
 #: Possessive, so that the matcher needs no stack for a long run.
 _ANCHOR_RUN = f" (?:(?:{'|'.join(ANCHORS)}) )++"
-#: Documents to a range of ids, and the most ranges, when documents are put in order.
-RANGE_ROWS, RANGES = 2_000, 10_000
+#: Ids to a cell, when documents are put in order; ids are unique, so a cell never holds more rows than that.
+CELL = 2_000
 
 
 def signatures(text: Column) -> Column:
@@ -45,27 +48,33 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(every == 0, 1.0).otherwise(both / every)
 
 
-def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
-    """documents with next_<column>: the values of the row with the next higher doc_id.
+def following_cells(cells: DataFrame) -> DataFrame:
+    """cell and next_cell, the next higher cell with rows, for every value of column cell; the lowest follows the highest."""
+    placed = stored(add_global_rank(cells.distinct(), [asc("cell")], "place"))
+    count = max(1, placed.count())
+    before = (F.col("place") + F.lit(count - 2)) % count + 1
+    return placed.join(placed.select(F.col("cell").alias("next_cell"), before.alias("place")), "place").drop("place")
+
 
-    After the last row comes the first; null ids come first, and rows with equal ids are ordered by
-    text. Rows are dealt to ranges of ids, whose bounds are ids of the table. The first row of a
-    range is also sent to the range before it, so that every range finds its successors by itself.
+def with_next(texts: DataFrame) -> DataFrame:
+    """texts (doc_id, text, signatures) with next_text and next_signatures: the values of the row with the next higher doc_id.
+
+    After the last row comes the first; null ids come first, and rows with equal ids are ordered by text. Rows are
+    dealt to cells of consecutive ids and find their successors there; only the last row of a cell takes the first
+    text of the next cell that has rows. The work a cell needs is thus the same at every size, and gaps cost nothing.
     """
-    place = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    count, *_ = documents.agg(F.count(F.lit(1))).first()
-    parts = min(RANGES, count // RANGE_ROWS + 1)
-    shares = [k / parts for k in range(parts)]
-    bounds = documents.agg(F.percentile_approx(place, shares, 10 * parts + 1000)).first()[0] or [0]
-    lowest = documents.agg(F.min(place)).first()[0]
-    bounds = sorted({lowest, *bounds}) if lowest is not None else bounds
-    n = len(bounds)
-    ranged = documents.withColumn("range", F.size(F.filter(F.lit(bounds), lambda bound: bound <= place)))
-    own, before = (F.struct(F.pmod(number, F.lit(n)).alias("range"), F.lit(extra).alias("extra")) for number, extra in ((F.col("range"), False), (F.col("range") - 1, True)))
-    dealt = ranged.withColumn("deal", F.explode(F.when(F.lit(bounds)[F.col("range") - 1] == place, F.array(own, before)).otherwise(F.array(own))))
-    order = Window.partitionBy("deal.range").orderBy("deal.extra", F.asc_nulls_first("doc_id"), "text")
-    following = {f"next_{c}": F.lead(c).over(order) for c in columns}
-    return dealt.withColumns(following).where(~F.col("deal.extra")).drop("deal", "range")
+    lowest = -(1 << 63)
+    celled = texts.withColumn("cell", F.expr(f"coalesce(cast(doc_id as bigint), {lowest}) div {CELL}"))
+    order = Window.partitionBy("cell").orderBy(F.asc_nulls_first("doc_id"), "text")
+    firsts = celled.drop("signatures").withColumn("n", F.row_number().over(order)).where("n = 1")
+    firsts = firsts.select(F.col("cell").alias("next_cell"), F.col("text").alias("first_text"))
+    ahead = following_cells(celled.select("cell")).join(firsts, "next_cell").drop("next_cell")
+    inside = celled.withColumns({"next_text": F.lead("text").over(order), "next_signatures": F.lead("signatures").over(order)})
+    return inside.join(ahead, "cell").select(
+        *texts.columns,
+        F.coalesce("next_text", "first_text").alias("next_text"),
+        F.coalesce(F.col("next_signatures"), signatures(F.col("first_text"))).alias("next_signatures"),
+    )
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
@@ -77,7 +86,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     text counts as empty. Equal texts have equal fingerprints.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ordered = with_next(texts.withColumn("signatures", signatures(F.col("text"))), ["text", "signatures"])
+    ordered = with_next(texts.withColumn("signatures", signatures(F.col("text"))))
     n_chars = F.length("text").cast("bigint")
     kept, taken = F.length("text") - F.floor(F.length("text") / 2).cast("int"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), kept), F.substring("next_text", F.lit(1), taken))

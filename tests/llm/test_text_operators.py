@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm import byte_bpe, token_counts
 from starmart.llm.decontamination import clean_documents, contaminated_documents
-from starmart.llm.fingerprints import fingerprint_documents, signatures, similar_pairs
+from starmart.llm.fingerprints import fingerprint_documents, signatures, similar_pairs, with_next
 from starmart.llm.language_model import count_training, fit, gather, score_texts
 from starmart.llm.licenses import scan_licenses
 from starmart.llm import line_dedup
@@ -271,6 +271,15 @@ def test_fingerprints_and_pairs(documents):
     assert {frozenset((r.left, r.right)) for r in similar_pairs(rows, 0.5).collect()} == want
 
 
+def test_next_document_lies_beyond_gaps_between_ids(spark):
+    ids = [-5_000, -1, 0, 1, 1_999, 2_000, 9_000_000, 9_000_001, (1 << 62)]
+    rows = spark.createDataFrame([(i, f"text{i}") for i in ids], "doc_id bigint, text string").withColumn("signatures", signatures(F.col("text")))
+    got = {r.doc_id: r for r in with_next(rows).collect()}
+    assert {i: r.next_text for i, r in got.items()} == {i: f"text{n}" for i, n in zip(ids, ids[1:] + ids[:1])}
+    assert all(got[i].next_signatures == got[n].signatures for i, n in zip(ids, ids[1:] + ids[:1]))
+    assert [r.next_text for r in with_next(rows.where("doc_id = 0")).collect()] == ["text0"]
+
+
 def test_fingerprints_hold_all_words_of_texts_without_common_words(spark):
     texts = ["home menu login cars boats", "home menu login trees birds fish rocks", "one two three four " + "of the " * 20_000 + "five"]
     chains = [["home menu login", "cars boats"], ["home menu login", "trees birds fish", "rocks"], ["one two three", "four", "five"]]
