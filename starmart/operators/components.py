@@ -3,7 +3,7 @@
 Input is a membership table (node, group): every node of a group is linked to every other, but
 the links are never materialised as pairs. Each round, every group takes the smallest label of
 its members and every node takes the smallest label of its groups; a pointer-jumping step then
-replaces each label by its own label, halving chains. Rounds repeat until no label changes, and
+replaces each label by the one its own node had, shortening chains. Rounds repeat until no label changes, and
 every round is checkpointed to the shared checkpoint folder, cutting lineage and surviving the
 loss of executors. Group and node reductions are map-side combinable min() aggregations, so a
 group holding a large share of all nodes is reduced in parallel before it shuffles.
@@ -29,18 +29,12 @@ def min_label_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     while True:
         group_min = links.join(labels, "node").groupBy("group").agg(F.min("label").alias("group_label"))
         via_groups = links.join(group_min, "group").groupBy("node").agg(F.min("group_label").alias("candidate"))
-        stepped = labels.join(via_groups, "node", "left").select(
-            "node", F.least("label", F.coalesce("candidate", "label")).alias("label")
-        )
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "before"), "node").where(F.col("label") != F.col("before"))
-        labels = jumped
-        if changed.isEmpty():
+        lower = labels.join(via_groups, "node", "left").select("node", F.col("label").alias("before"), F.least("label", "candidate").alias("via"))
+        # The label that the new label's own node had: shorter than joining this round's result with itself.
+        jumped = lower.join(labels.select(F.col("node").alias("via"), "label"), "via", "left").select("node", "before", F.least("via", "label").alias("label"))
+        stepped = jumped.checkpoint()
+        labels = stepped.select("node", "label")
+        if stepped.where("label != before").isEmpty():
             return labels
 
 
