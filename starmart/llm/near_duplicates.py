@@ -216,12 +216,12 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     sampled = members.select("node").distinct().join(classes.select("node", "sample.*"), "node")
     sets = _needed_texts(texts, sampled).mapInArrow(_sets(width), "node bigint, shingles array<bigint>").dropDuplicates(["node"]).checkpoint()
     links = _linked(compared, sets, percent).checkpoint()
-    labels = _components(links, members)
+    labels = _components(links, members).checkpoint()
     pending = _left_apart(members, labels, sets, percent).join(compared, ["node", "hub"], "left_anti")
     pending = pending.join(compared.toDF("hub", "node"), ["node", "hub"], "left_anti")
     late = _linked(pending, sets, percent).checkpoint()
     if not late.isEmpty():
-        labels = _components(links.unionByName(late), members)
+        labels = merged_components(labels, late)
 
     named = classes.join(labels, "node", "left").select("class_key", "smallest", F.coalesce("label", "node").alias("group"))
     lowest = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
@@ -254,3 +254,12 @@ def _components(links: DataFrame, members: DataFrame) -> DataFrame:
     joined = links.select("node", F.col("hub").alias("group")).unionByName(links.select(F.col("hub").alias("node"), F.col("hub").alias("group")))
     found = min_label_components(joined.select("node"), joined)
     return members.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def merged_components(labels: DataFrame, late: DataFrame) -> DataFrame:
+    """labels after more links were found: only the components that these links touch are labelled anew."""
+    ends = late.join(labels, "node").select("hub", F.col("label").alias("group"))
+    ends = ends.join(labels.withColumnRenamed("node", "hub"), "hub").select(F.col("label").alias("node"), "group")
+    links = ends.unionByName(ends.select(F.col("group").alias("node"), "group"))
+    lower = min_label_components(links.select("node"), links).toDF("label", "lower")
+    return labels.join(lower, "label", "left").select("node", F.coalesce("lower", "label").alias("label"))

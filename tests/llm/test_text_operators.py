@@ -22,7 +22,7 @@ from starmart.llm.language_model import count_training, fit, gather, score_texts
 from starmart.llm.licenses import scan_licenses
 from starmart.llm import line_dedup
 from starmart.llm.line_dedup import common_lines, patience_blocks, remove_repeated_passages
-from starmart.llm.near_duplicates import near_duplicate_groups, one_of_each_group
+from starmart.llm.near_duplicates import merged_components, near_duplicate_groups, one_of_each_group
 from starmart.llm.quality import score_quality
 from starmart.llm.url_filter import judge_urls
 
@@ -84,6 +84,12 @@ def test_near_duplicate_groups_match_all_pairs(documents, width):
     assert got == want
 
 
+def test_later_links_join_whole_components(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 5), (7, 7)], "node bigint, label bigint")
+    late = spark.createDataFrame([(6, 4), (4, 2)], "node bigint, hub bigint")
+    assert dict(merged_components(labels, late).collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 7: 7}
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = one_of_each_group(documents, 2, 80)
     assert kept.columns == documents.columns
