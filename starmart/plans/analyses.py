@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ ALSO_BOUGHT = 5
 def sales_cube(star: Star) -> DataFrame:
     """Sales by store country, product category and year with every subtotal and the grand total.
 
-    Distinct customers are counted exactly: Spark first reduces each grouping to one row per customer, spread over
-    the customers, so that the grand total is no single task's work.
+    Sales are first summed per customer and combination. Each customer then adds one to every total they are part of,
+    so distinct customers are exact, and all totals are sums that are combined before they are shuffled.
     """
     rows = (
         dated_fact(star)
@@ -25,14 +27,22 @@ def sales_cube(star: Star) -> DataFrame:
         .join(star.dim_product.select("product_key", "product_category"), "product_key")
         .withColumn("year", F.expr("date_key div 10000").cast("int"))
     )
-    return rows.cube("store_country", "product_category", "year").agg(
-        (F.grouping("store_country") == 1).alias("all_countries"),
-        (F.grouping("product_category") == 1).alias("all_categories"),
-        (F.grouping("year") == 1).alias("all_years"),
-        row_count().alias("orders_count"),
-        F.count_distinct("customer_key").alias("customers"),
-        F.sum("sale_quantity").alias("sold_quantity"),
-        F.sum("sale_total_price").cast("decimal(24,2)").alias("total_revenue"),
+    parts = ["store_country", "product_category", "year"]
+    flags = ["all_countries", "all_categories", "all_years"]
+    sums = rows.groupBy("customer_key", *parts).agg(row_count().alias("orders"), F.sum("sale_quantity").alias("quantity"), F.sum("sale_total_price").alias("revenue"))
+    subset = lambda hidden: F.struct(
+        *(F.when(F.lit(not h), F.col(c)).alias(c) for c, h in zip(parts, hidden, strict=True)), *(F.lit(h).alias(f) for f, h in zip(flags, hidden, strict=True))
+    )
+    subsets = F.explode(F.array(*map(subset, product([False, True], repeat=3)))).alias("part")
+    # The grouping by customer below needs no further shuffle: customers already stand together.
+    per_customer = sums.repartition("customer_key").select("customer_key", subsets, "orders", "quantity", "revenue").groupBy("customer_key", "part").agg(
+        F.sum("orders").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+    )
+    return per_customer.select("part.*", "orders", "quantity", "revenue").groupBy(*parts, *flags).agg(
+        F.sum("orders").alias("orders_count"),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("quantity").alias("sold_quantity"),
+        F.sum("revenue").cast("decimal(24,2)").alias("total_revenue"),
     )
 
 
