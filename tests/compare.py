@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-SOURCE_TABLES = ("mock_sales", "sale_files", "csv_drops")
+SOURCE_TABLES = ("mock_sales", "sale_files", "csv_drops", "documents")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
