@@ -16,6 +16,7 @@ from starmart.operators.components import min_label_components, with_component_s
 from starmart.operators.ranking import add_global_rank, desc
 from starmart.plans.mart import dated_fact
 from starmart.plans.star import Star
+from starmart.session import stored
 
 # Unicode white space at either end, for Java regular expressions.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -43,32 +44,32 @@ def customer_links(dim_customer: DataFrame) -> DataFrame:
 
 def resolve_persons(dim_customer: DataFrame) -> DataFrame:
     """(customer_key, person_key, person_size) for every customer key."""
-    nodes = dim_customer.select(F.col("customer_key").alias("node"))
-    labels = min_label_components(nodes, customer_links(dim_customer))
-    return with_component_size(labels).select(
-        F.col("node").alias("customer_key"), F.col("label").alias("person_key"), F.col("size").alias("person_size")
-    )
+    # As bytes, keys have half the size and the same order.
+    customers = dim_customer.select(F.unhex("customer_key").alias("customer_key"), "customer_email", "customer_full_name", "customer_postal_code")
+    nodes = customers.select(F.col("customer_key").alias("node")).distinct()
+    links = stored(customer_links(customers))
+    # A group of one key links nothing, so keys without shared groups are persons of their own.
+    shared = links.groupBy("group").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
+    links = stored(links.join(shared, "group", "left_semi"))
+    labels = nodes.join(min_label_components(links.select("node"), links), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    text = lambda c: F.lower(F.hex(c))
+    sized = with_component_size(labels)
+    return stored(sized.select(text("node").alias("customer_key"), text("label").alias("person_key"), F.col("size").alias("person_size")))
 
 
 def person_sales_summary(mart: DataFrame, dim_customer: DataFrame, persons: DataFrame) -> DataFrame:
     """Per person with sales: customer keys, orders, spend, files and a spend rank."""
-    rows = mart.select("customer_key", "sale_total_price").join(persons.select("customer_key", "person_key"), "customer_key")
-    per_key = rows.groupBy("person_key", "customer_key").agg(
-        F.count(F.lit(1)).alias("_orders"), F.sum("sale_total_price").alias("_spend")
-    )
-    files = (
-        per_key.select("person_key", "customer_key")
-        .join(dim_customer.select("customer_key", "source_file"), "customer_key")
-        .groupBy("person_key")
-        .agg(F.count_distinct("source_file").alias("files"))
+    # Sales are summed per customer key first, so only one row per key meets the persons.
+    per_key = mart.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_orders"), F.sum("sale_total_price").alias("_spend"))
+    known = per_key.join(persons.select("customer_key", "person_key"), "customer_key").join(dim_customer.select("customer_key", "source_file"), "customer_key", "left")
+    per_file = known.groupBy("person_key", "source_file").agg(
+        F.count(F.lit(1)).alias("_keys"), F.sum("_orders").alias("_orders"), F.sum("_spend").alias("_spend")
     )
-    people = per_key.groupBy("person_key").agg(
-        F.count(F.lit(1)).alias("customer_keys"),
+    people = per_file.groupBy("person_key").agg(
+        F.sum("_keys").alias("customer_keys"),
         F.sum("_orders").alias("orders_count"),
         F.sum("_spend").cast("decimal(24,2)").alias("total_purchase_amount"),
-    )
-    people = people.join(files, "person_key", "left").select(
-        "person_key", "customer_keys", "orders_count", "total_purchase_amount", F.coalesce("files", F.lit(0)).alias("files")
+        F.count("source_file").alias("files"),
     )
     return add_global_rank(people, [desc("total_purchase_amount"), desc("orders_count")], "person_spend_rank")
 
