@@ -106,18 +106,25 @@ CONTACT_TEXTS = [
 def master_records(keyed: DataFrame, persons: DataFrame) -> DataFrame:
     """One contact record per person, each field with the value of the latest sale that has one.
 
-    Of several values on that date the most frequent one is taken, then the smallest. Values are counted per
-    customer key before persons are looked up, so neither a busy customer nor a large person meets in one task.
+    Of several values on that date the most frequent one is taken, then the smallest. Equal sales of a day are counted
+    before a customer's rows meet, and only the latest day of each customer's field goes on to the person.
     """
     text = lambda c: F.lower(F.trim(c)) if c == "customer_email" else F.trim(c)
     entry = lambda name, number, value: F.struct(F.lit(name).alias("field"), number.cast("int").alias("number"), value.cast("string").alias("value"))
     nothing = F.lit(None)
     # The entry "sale" stands for the row itself, and so for the person's latest sale.
-    entries = [entry("sale", F.lit(0), nothing), entry("customer_age", F.col("customer_age"), nothing)] + [entry(c, nothing, text(c)) for c in CONTACT_TEXTS]
-    rows = keyed.select("customer_key", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("day"), F.explode(F.array(*entries)).alias("entry"))
-    rows = rows.select("customer_key", "day", "entry.*").where("number is not null or value != ''")
-    per_key = rows.groupBy("customer_key", "field", "number", "value", "day").agg(F.count(F.lit(1)).alias("n"))
-    counted = per_key.join(persons, "customer_key").groupBy("person_key", "person_size", "field", "number", "value", "day").agg(F.sum("n").alias("n"))
+    entries = [entry("sale", F.lit(0), nothing), entry("customer_age", F.col("customer_age"), nothing)] + [entry(c, nothing, F.col(c)) for c in CONTACT_TEXTS]
+    sales = keyed.select(
+        F.unhex("customer_key").alias("customer_key"), F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("day"),
+        "customer_age", *(text(c).alias(c) for c in CONTACT_TEXTS),
+    )
+    alike = sales.groupBy(sales.columns).agg(F.count(F.lit(1)).alias("n")).repartition("customer_key")
+    rows = alike.select("customer_key", "day", "n", F.explode(F.array(*entries)).alias("entry")).select("customer_key", "day", "n", "entry.*")
+    latest = F.max("day").over(Window.partitionBy("customer_key", "field"))
+    rows = rows.where("number is not null or value != ''").withColumn("latest", latest).where("day <=> latest")
+    per_key = rows.groupBy("customer_key", "field", "number", "value", "day").agg(F.sum("n").alias("n"))
+    known = persons.select(F.unhex("customer_key").alias("customer_key"), "person_key", "person_size")
+    counted = per_key.join(known, "customer_key").groupBy("person_key", "person_size", "field", "number", "value", "day").agg(F.sum("n").alias("n"))
     # Smallest first: dated before undated, the latest day, the most rows, the smallest value.
     order = F.struct(F.col("day").isNull().alias("undated"), (-F.unix_date("day")).alias("age"), (-F.col("n")).alias("few"), "number", "value", "day")
     best = lambda field: F.min(F.when(F.col("field") == field, order))

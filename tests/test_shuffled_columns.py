@@ -8,8 +8,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.jobs.common import star_from_source
+from starmart.jobs.common import keyed_sales, star_from_source
 from starmart.plans.analyses import sales_cube
+from starmart.plans.identity import master_records
 from starmart.plans.mart import sales_mart
 
 
@@ -40,3 +41,9 @@ def test_customers_in_several_parts_count_once_in_a_subtotal(spark, sf0001, hidd
     buyers = star.fact_sales.where("date_key is not null").select("customer_key").distinct().count()
     total = [r for r in rows if r.all_countries and r.all_categories and r.all_years]
     assert [r.customers for r in total] == [buyers]
+
+
+def test_equal_sales_are_counted_before_they_are_split_into_fields(spark, sf0001):
+    persons = spark.createDataFrame([], "customer_key string, person_key string, person_size bigint")
+    plan = _plan(master_records(keyed_sales(spark, sf0001), persons))
+    assert "Aggregate" in plan[plan.rindex("Generate"):]
