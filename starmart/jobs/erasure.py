@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions import hash_key
 from starmart.jobs.loading import RAW_TABLE
 from starmart.jobs.refresh import build_star_job, publish_reports_job
+from starmart.operators.joins import split_by_possible_match
 from starmart.plans.star import KEY_PARTS
 from starmart.session import stored
 from starmart.sources.tables import Warehouse
@@ -29,11 +30,16 @@ def requested_customers(raw: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def without_personal_data(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    """raw with NULL in all customer_ columns but the country in the rows of the given customers; no row is dropped."""
+    """raw with NULL in all customer_ columns but the country in the rows of the given customers; no row is dropped.
+
+    Rows that surely belong to other customers stay where they are read; only the rest is joined.
+    """
+    key = hash_key(*CUSTOMER_KEY_PARTS)
+    affected, others = split_by_possible_match(raw, key, F.col("customer_key"), customers)
     erased = customers.select("customer_key", F.lit(True).alias("_erased"))
-    joined = raw.withColumn("customer_key", hash_key(*CUSTOMER_KEY_PARTS)).join(erased, "customer_key", "left")
+    joined = affected.withColumn("customer_key", key).join(erased, "customer_key", "left")
     personal = [c for c in raw.columns if c.startswith("customer_") and c != KEPT]
-    return joined.withColumns({c: F.when(F.col("_erased").isNull(), F.col(c)) for c in personal}).select(raw.columns)
+    return joined.withColumns({c: F.when(F.col("_erased").isNull(), F.col(c)) for c in personal}).select(raw.columns).unionByName(others)
 
 
 def erase_customers(spark: SparkSession, requests: DataFrame, wh: Warehouse) -> DataFrame:

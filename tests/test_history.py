@@ -13,6 +13,7 @@ from starmart.jobs.loading import RAW_TABLE
 from starmart.jobs.refresh import REFRESH_TABLES, refresh, typed_raw
 from starmart.operators.audit import content_digests
 from starmart.operators.changes import changed_rows
+from starmart.operators.joins import split_by_possible_match
 from starmart.schema import RAW_SCHEMA
 from starmart.sources.history import RefreshHistory
 from starmart.sources.tables import Warehouse
@@ -106,3 +107,13 @@ def test_corrected_files_give_the_same_tables_as_a_full_refresh(spark, sf0001, t
         corrections.apply_corrected_files(spark, typed_raw(history.resent_sales(spark, sf0001)), wh)
         assert contents() == rebuilt
     assert corrections.report_figures(wh).count() == sum(n for t, (n, _) in rebuilt.items() if t.startswith("analytics."))
+
+
+def test_only_rows_that_may_be_of_erased_customers_are_joined(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("name"), F.lit(1).alias("n"))
+    wanted = spark.createDataFrame([("7",), ("500",), ("not there",), (None,)], "wanted string")
+    affected, others = split_by_possible_match(rows.unionByName(rows.limit(10)), F.col("name"), F.col("wanted"), wanted)
+    assert {"7", "500"} <= {r.name for r in affected.collect()} and affected.count() < 10
+    assert affected.count() + others.count() == 1010
+    none = split_by_possible_match(rows, F.col("name"), F.col("wanted"), wanted.where("false"))
+    assert [part.count() for part in none] == [0, 1000]
