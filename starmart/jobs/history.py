@@ -33,7 +33,8 @@ def resent_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def corrected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The delivered sales, with all rows of a file that was sent again replaced by its new ones."""
     resent = resent_sales(spark, source_dir)
-    kept = mock_sales(spark, source_dir).join(resent.select("source_file").distinct(), "source_file", "left_anti")
+    # One short name a file, so that the sales are not shuffled.
+    kept = mock_sales(spark, source_dir).join(F.broadcast(resent.select("source_file").distinct()), "source_file", "left_anti")
     return kept.unionByName(resent)
 
 
