@@ -37,9 +37,14 @@ REPORT_FIGURES = {
 }
 
 
+def _by_file(table: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of the given files, or with left_anti all others. One short name a file is sent, so that no row of table is shuffled."""
+    return table.join(F.broadcast(files), "source_file", how)
+
+
 def _replaced(table: DataFrame, rows: DataFrame, files: DataFrame) -> DataFrame:
     """table with the rows of the given files (source_file) replaced."""
-    return table.join(files, "source_file", "left_anti").select(table.columns).unionByName(rows.select(table.columns))
+    return _by_file(table, files, "left_anti").select(table.columns).unionByName(rows.select(table.columns))
 
 
 def _occurring_dates(fact: DataFrame) -> DataFrame:
@@ -60,8 +65,8 @@ def apply_corrected_files(spark: SparkSession, rows: DataFrame, wh: Warehouse) -
     rows = stored(rows)
     files = stored(rows.select("source_file").distinct())
     before, new = read_star(wh), build_star(with_sale_keys(rows))
-    old_keys = {e: stored(getattr(before, f"dim_{e}").join(files, "source_file", "left_semi").select(f"{e}_key")) for e in ("product", "customer", "store", "supplier")}
-    touched = before.fact_sales.join(files, "source_file", "left_semi").select(_months()).unionByName(new.fact_sales.select(_months()))
+    old_keys = {e: stored(_by_file(getattr(before, f"dim_{e}"), files).select(f"{e}_key")) for e in ("product", "customer", "store", "supplier")}
+    touched = _by_file(before.fact_sales, files).select(_months()).unionByName(new.fact_sales.select(_months()))
     touched = stored(touched.where("_month is not null").distinct())
 
     after = {n: _replaced(df, conform_to(getattr(new, n), n), files) for n, df in before.tables().items() if n != "dim_date"}

@@ -8,7 +8,8 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.jobs.common import keyed_sales, star_from_source
+from starmart.jobs import corrections, history
+from starmart.jobs.common import keyed_sales, mock_sales, star_from_source
 from starmart.plans.analyses import sales_cube
 from starmart.plans.identity import master_records
 from starmart.plans.mart import sales_mart
@@ -47,3 +48,20 @@ def test_equal_sales_are_counted_before_they_are_split_into_fields(spark, sf0001
     persons = spark.createDataFrame([], "customer_key string, person_key string, person_size bigint")
     plan = _plan(master_records(keyed_sales(spark, sf0001), persons))
     assert "Aggregate" in plan[plan.rindex("Generate"):]
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark then plans joins as it does when it expects both sides to be large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sales_of_corrected_files_are_left_out_without_a_shuffle(spark, sf0001, no_small_tables):
+    assert "SortMergeJoin" not in _plan(history.corrected_sales(spark, sf0001))
+
+
+def test_stored_rows_of_other_files_are_taken_over_without_a_shuffle(spark, sf0001, no_small_tables):
+    sales, resent = mock_sales(spark, sf0001), history.resent_sales(spark, sf0001)
+    assert "SortMergeJoin" not in _plan(corrections._replaced(sales, resent, resent.select("source_file").distinct()))
