@@ -17,7 +17,7 @@ from starmart.llm.decontamination import clean_documents
 from starmart.llm.line_dedup import remove_repeated_passages
 from starmart.llm.near_duplicates import one_of_each_group
 from starmart.llm.quality import score_quality
-from starmart.session import scratch_dir
+from starmart.session import release_shuffles, scratch_dir
 from starmart.sources.tables import read_source
 
 
@@ -68,4 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        release_shuffles(spark)
     return docs
