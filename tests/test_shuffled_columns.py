@@ -13,6 +13,7 @@ from starmart.jobs.common import keyed_sales, mock_sales, star_from_source
 from starmart.plans.analyses import sales_cube
 from starmart.plans.identity import master_records
 from starmart.plans.mart import sales_mart
+from starmart.plans.models import person_purchases
 
 
 def _plan(df) -> str:
@@ -50,6 +51,11 @@ def test_equal_sales_are_counted_before_they_are_split_into_fields(spark, sf0001
     assert "Aggregate" in plan[plan.rindex("Generate"):]
 
 
+def test_purchases_are_counted_by_keys_as_bytes(spark, sf0001):
+    persons = spark.createDataFrame([], "customer_key string, person_key string, person_size bigint")
+    assert "unhex(" in _plan(person_purchases(star_from_source(spark, sf0001), persons))
+
+
 @pytest.fixture
 def no_small_tables(spark):
     """Spark then plans joins as it does when it expects both sides to be large."""
