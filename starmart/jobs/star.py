@@ -17,21 +17,17 @@ from starmart.sources.tables import Warehouse
 
 
 def publish_star(spark: SparkSession, raw: DataFrame, warehouse: Warehouse | None = None) -> dict[str, int]:
-    """Replaces the seven star tables in the dwh layer from one read of raw rows; returns rows written.
+    """Replaces the seven star tables in the dwh layer from raw rows; returns rows written.
 
-    The raw rows are persisted once and feed all seven tables, so the raw table is scanned once. They are kept
-    without the long hash keys: each table makes only its own.
+    Each table reads the columns it needs from raw and makes only its own hash keys. From a stored table that
+    costs less than keeping all columns of all rows, which soon outgrow the memory.
     """
     wh = warehouse or Warehouse(spark)
-    kept = raw.persist()
-    try:
-        tables = build_star(with_sale_keys(kept)).tables()
-        counts = run_together(spark, {f"dwh.{n}": partial(wh.write, conform_to(df, n), "dwh", n) for n, df in tables.items()})
-        for name, rows in counts.items():
-            log.info("saved %d rows into %s", rows, name)
-        return counts
-    finally:
-        kept.unpersist()
+    tables = build_star(with_sale_keys(raw)).tables()
+    counts = run_together(spark, {f"dwh.{n}": partial(wh.write, conform_to(df, n), "dwh", n) for n, df in tables.items()})
+    for name, rows in counts.items():
+        log.info("saved %d rows into %s", rows, name)
+    return counts
 
 
 def read_star(warehouse: Warehouse) -> Star:
@@ -103,8 +99,11 @@ def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replaces the seven star tables from one read of the raw rows and reports their row counts."""
-    counts = publish_star(spark, mock_sales(spark, source_dir))
-    return counts_table(spark, counts)
+    kept = mock_sales(spark, source_dir).persist()
+    try:
+        return counts_table(spark, publish_star(spark, kept))
+    finally:
+        kept.unpersist()
 
 
 def star_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
